@@ -78,7 +78,7 @@ def month_name(period: Column | str) -> Column:
 
 def fixed2(x: Column | str) -> Column:
     """Two-decimal text, ties to even on the exact binary value (0.125 gives 0.12)."""
-    return F.format_number(_c(x).cast("double"), "0.00")
+    return F.call_function("format_number", _c(x).cast("double"), F.lit("0.00"))
 
 
 def fixed2_ties_up(x: Column | str) -> Column:
@@ -92,4 +92,4 @@ def fixed2_ties_up(x: Column | str) -> Column:
     eighths = v * F.lit(8.0)
     is_tie = (eighths == F.floor(eighths)) & (F.pmod(eighths, F.lit(2.0)) == F.lit(1.0))
     nudged = F.when(is_tie, v + F.signum(v) * F.lit(0.001)).otherwise(v)
-    return F.format_number(nudged, "0.00")
+    return F.call_function("format_number", nudged, F.lit("0.00"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import calendar as cal
 from wardstat.functions.columns import is_death, rate_2dp, rate_percent
+from wardstat.functions.ordering import bounded_broadcast
 
 H = "hospital_name"
 ADMIT = "icu_admit_date"
@@ -158,6 +159,17 @@ def stays_preview(stays: DataFrame, n: int = 1000) -> DataFrame:
     return stays.select("patient_id", "cpmrn", "encounters", H, DISPOSITION).limit(n)
 
 
+def stays_for_hospitals(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Every stay row of the listed hospitals (exact names), repeated rows kept.
+
+    A left semi join: a name listed twice does not double rows, and a NULL
+    name never matches. The list is broadcast when a count proves it small;
+    otherwise the join shuffles and adaptive execution splits a hot hospital.
+    """
+    names = hospitals.select(H).filter(F.col(H).isNotNull()).distinct()
+    return stays.join(bounded_broadcast(names), H, "left_semi")
+
+
 def monthly_smr(monthly: DataFrame, expected: DataFrame) -> DataFrame:
     """Standardized mortality ratio of every stored month: (rate / 100) / expected fraction.
 
@@ -252,3 +264,7 @@ SELECT m.hospital_name, m.year, m.month, m.mortality_rate, e.expected,
        CASE WHEN e.expected > 0 THEN m.mortality_rate / 100.0 / e.expected END AS smr
 FROM monthly_cache m LEFT JOIN e USING (hospital_name)
 """
+
+STAYS_FOR_HOSPITALS_SQL = """
+SELECT * FROM icu_stays WHERE hospital_name IN (SELECT hospital_name FROM monthly_cache)
+"""
