@@ -228,14 +228,16 @@ def csv_rows(alerts: DataFrame, model_id: str) -> DataFrame:
         F.col("status"),
         *months,
     )
-    return fields.select("rank", *[csv_field(F.col(c)).alias(c) for c in fields.columns if c != "rank"])
+    return fields.select(
+        "rank", *[F.coalesce(csv_field(F.col(c)), F.lit("")).alias(c) for c in fields.columns if c != "rank"]
+    )
 
 
 def csv_lines(fields: DataFrame) -> DataFrame:
-    """Header line then one line per row, ordered by rank; NULL fields are empty."""
+    """Header line (rank 0) then one line per row of :func:`csv_rows`."""
     cols = [c for c in fields.columns if c != "rank"]
     header = fields.sparkSession.range(1).select(F.lit(0).alias("rank"), F.lit(",".join(CSV_HEADER)).alias("value"))
-    lines = fields.select(F.col("rank"), F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in cols]).alias("value"))
+    lines = fields.select(F.col("rank"), F.concat_ws(",", *[F.col(c) for c in cols]).alias("value"))
     return header.unionByName(lines)
 
 
