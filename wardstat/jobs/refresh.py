@@ -145,3 +145,45 @@ def bed_days_upsert(store: Store, stays: DataFrame, start=None, end=None, as_of=
     """Merge freshly computed bed days into the bed-days table; returns the whole table."""
     bed_days_refresh(store, stays, start, end, as_of)
     return store.bed_days.read()
+
+
+# Reference SQL (DuckDB) with the default arguments.
+SYNC_DIFF_SQL = """
+WITH incoming AS (
+  SELECT hospital_name, CAST(count(*) AS BIGINT) AS total_patients,
+         CAST(count(*) FILTER (WHERE coalesce(contains(lower(icu_discharge_disposition), 'death'), false)) AS BIGINT) AS deaths
+  FROM icu_stays
+  WHERE hospital_name IS NOT NULL
+    AND timezone('UTC', icu_discharge_date) >= TIMESTAMP '2025-10-01'
+    AND timezone('UTC', icu_discharge_date) < TIMESTAMP '2025-11-01'
+  GROUP BY hospital_name)
+SELECT i.hospital_name, i.total_patients, i.deaths,
+       round_even(CAST(i.deaths AS DOUBLE) / i.total_patients * 100 * 100, 0) / 100 AS mortality_rate,
+       m.total_patients AS stored_total, m.deaths AS stored_deaths,
+       CASE WHEN m.hospital_name IS NULL THEN 'new' ELSE 'updated' END AS change
+FROM incoming i LEFT JOIN monthly_cache m ON m.hospital_name = i.hospital_name AND m.year = 2025 AND m.month = 10
+"""
+
+DAILY_REFRESH_SQL = """
+WITH fresh AS (
+  SELECT hospital_name, CAST(count(*) AS BIGINT) AS n,
+         CAST(count(*) FILTER (WHERE coalesce(contains(lower(icu_discharge_disposition), 'death'), false)) AS BIGINT) AS d
+  FROM icu_stays
+  WHERE hospital_name IS NOT NULL AND CAST(timezone('UTC', icu_discharge_date) AS DATE) = DATE '2025-11-19'
+  GROUP BY hospital_name),
+day AS (
+  SELECT hospital_name, round_even(CAST(d AS DOUBLE) / n * 100 * 100, 0) / 100 AS mortality_rate FROM fresh
+  UNION ALL
+  SELECT hospital_name, mortality_rate FROM daily_cache
+  WHERE date = DATE '2025-11-19' AND hospital_name NOT IN (SELECT hospital_name FROM fresh)),
+stats AS (
+  SELECT hospital_name,
+         CASE WHEN count(mortality_rate) = count(*) THEN avg(mortality_rate) + 3 * stddev_pop(mortality_rate) END AS threshold
+  FROM monthly_cache GROUP BY hospital_name
+  UNION ALL
+  SELECT hospital_name, threshold_3sd FROM limits_cache
+  WHERE hospital_name NOT IN (SELECT hospital_name FROM monthly_cache))
+SELECT day.hospital_name, DATE '2025-11-19' AS date, day.mortality_rate, stats.threshold
+FROM day JOIN stats USING (hospital_name)
+WHERE day.mortality_rate - stats.threshold > 1e-9
+"""

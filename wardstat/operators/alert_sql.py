@@ -156,3 +156,32 @@ FROM (
     AND mc.year * 12 + mc.month - 1 <> CASE WHEN f.has_cur THEN {_P} ELSE {_P - 1} END) b
 WHERE b.recency <= 6
 """
+
+
+def _audit_select(spec: ModelSpec) -> str:
+    col = {"deaths": "deaths", "rate": "rate", "smr": "smr"}[spec.metric]
+    value = {
+        "deaths": "CAST(cur.deaths AS DOUBLE)",
+        "rate": "cur.rate",
+        "smr": "CASE WHEN ex.e > 0 THEN cur.rate / 100.0 / ex.e END",
+    }[spec.metric]
+    stat = f"max({col})" if spec.statistic == "max" else f"avg({col}) + coalesce(stddev_samp({col}), 0)"
+    return f"""
+SELECT cur.h AS hospital_name, '{spec.model_id}' AS model_id, {value} AS value, t.threshold,
+       CAST(coalesce(t.n, 0) AS INTEGER) AS baseline_months, coalesce({value} - t.threshold > 1e-9, false) AS fires
+FROM cur
+LEFT JOIN (SELECT h, {stat} AS threshold, count(*) AS n FROM base WHERE recency <= {spec.lookback} GROUP BY h) t USING (h)
+LEFT JOIN ex USING (h)"""
+
+
+MODEL_AUDIT_SQL = f"WITH {_COMMON}" + "\nUNION ALL\n".join(
+    _audit_select(s) for s in MODELS if s.statistic != "trend"
+)
+
+ALERT_SUMMARY_SQL = f"""
+WITH ids AS (SELECT unnest([{", ".join(f"'{s.model_id}'" for s in MODELS)}]) AS model_id)
+SELECT ids.model_id, CAST(count(r.hospital_name) AS BIGINT) AS alert_count,
+       CAST(coalesce(sum(r.deaths), 0) AS BIGINT) AS total_deaths, avg(r.mortality_rate) AS mean_rate
+FROM ids LEFT JOIN ({MODEL_RESULTS_SQL}) r USING (model_id)
+GROUP BY ids.model_id
+"""

@@ -180,3 +180,11 @@ SELECT r.hospital_name, r.year, r.month, make_date(r.year, r.month, 1) AS period
        coalesce(r.mortality_rate - s.threshold_3sd > 1e-9, false) AS breach
 FROM r CROSS JOIN s
 """
+
+MONTHLY_SERIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hospital_name, year, month) AS BIGINT) AS seq,
+       hospital_name, year, month, total_patients, deaths, mortality_rate, make_date(year, month, 1) AS period,
+       strftime(make_date(year, month, 1), '%B') AS month_name,
+       strftime(make_date(year, month, 1), '%B') || ' ' || CAST(year AS VARCHAR) AS label
+FROM monthly_cache WHERE year * 12 + month BETWEEN 2024 * 12 + 11 AND 2025 * 12 + 11
+"""

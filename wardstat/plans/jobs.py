@@ -37,7 +37,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, store, _ = _setup(spark, tables_dir, "month-sync", ("monthly",))
-    return refresh.month_sync(store, tables.stays(), 2025, 10, overwrite=True)
+    return refresh.month_sync(store, tables.stays(), 2025, 10, overwrite=False)
 
 
 def sync_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,7 +185,3 @@ def bed_days_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.gate_audit(_t(spark, tables_dir).monthly())
-
-
-def results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.results_json(_t(spark, tables_dir).monthly())
