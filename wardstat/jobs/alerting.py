@@ -23,7 +23,7 @@ from wardstat.sources.store import Store
 def _write_run(rows: DataFrame, outbox: str) -> DataFrame:
     run_id = uuid.uuid4().hex
     rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(outbox)
-    back = rows.sparkSession.read.parquet(outbox).filter(F.col("run_id") == run_id)
+    back = rows.sparkSession.read.schema(rows.schema).parquet(f"{outbox}/run_id={run_id}")
     return back.select(*rows.columns)
 
 

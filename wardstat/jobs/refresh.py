@@ -104,17 +104,20 @@ def month_sync(store: Store, stays: DataFrame, year: int, month: int, overwrite:
     if not overwrite and not stored.filter((F.col("year") == year) & (F.col("month") == month)).isEmpty():
         log.info("%04d-%02d is already stored; skipped", year, month)
         return empty
-    labelled = _fixed(sync_diff(stays, stored, year, month, as_of))
-    _report("monthly", store.monthly.upsert(labelled.drop("stored_total", "stored_deaths", "change")))
-    return labelled.select(
-        H,
-        F.lit(year).cast("int").alias("year"),
-        F.lit(month).cast("int").alias("month"),
-        "total_patients",
-        "deaths",
-        "mortality_rate",
-        "change",
+    diff = sync_diff(stays, stored, year, month, as_of)
+    labelled = _fixed(
+        diff.select(
+            H,
+            F.lit(year).cast("int").alias("year"),
+            F.lit(month).cast("int").alias("month"),
+            "total_patients",
+            "deaths",
+            "mortality_rate",
+            "change",
+        )
     )
+    _report("monthly", store.monthly.upsert(labelled.drop("change")))
+    return labelled
 
 
 def bed_days_refresh(store: Store, stays: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
