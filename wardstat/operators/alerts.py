@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions import calendar as cal
-from wardstat.functions.columns import above, is_death, month_index, period_label, rate_2dp
+from wardstat.functions.columns import TOLERANCE, is_death, month_index, period_label, rate_2dp
 from wardstat.operators.mortality import ADMIT, DEFAULT_AS_OF, DISPOSITION, expected_rate
 
 H = "hospital_name"
@@ -195,37 +195,30 @@ def hospital_frame(
         ),
     )
 
-    def at(k: int, col: str) -> Column:
-        return F.max(F.when(F.col("midx") == F.col("e") - k, F.col(col)))
-
-    def present(k: int) -> Column:
-        return F.max((F.col("midx") == F.col("e") - k).cast("int")) == 1
-
+    # The aggregates are written as SQL expressions: one parse each instead of many small calls.
     aggs = [
-        F.max(F.col("has_cur").cast("int")).alias("has_cur"),
-        at(0, "total_patients").alias("s_total"),
-        at(0, "deaths").alias("s_deaths"),
-        at(0, "mortality_rate").alias("s_rate"),
-        present(1).alias("has_prev"),
-        at(1, "deaths").alias("prev_deaths"),
+        "max(CAST(has_cur AS INT)) AS has_cur",
+        "max(CASE WHEN midx = e THEN total_patients END) AS s_total",
+        "max(CASE WHEN midx = e THEN deaths END) AS s_deaths",
+        "max(CASE WHEN midx = e THEN mortality_rate END) AS s_rate",
+        "max(CAST(midx = e - 1 AS INT)) = 1 AS has_prev",
+        "max(CASE WHEN midx = e - 1 THEN deaths END) AS prev_deaths",
     ]
     for k in range(6):
-        aggs += [present(k).alias(f"h{k}_present"), at(k, "mortality_rate").alias(f"h{k}_rate")]
-    metrics = {"deaths": "deaths", "rate": "mortality_rate", "smr": "smr"}
+        aggs += [
+            f"max(CAST(midx = e - {k} AS INT)) = 1 AS h{k}_present",
+            f"max(CASE WHEN midx = e - {k} THEN mortality_rate END) AS h{k}_rate",
+        ]
+    metrics = {"deaths": "CAST(deaths AS DOUBLE)", "rate": "mortality_rate", "smr": "smr"}
     used_metrics = sorted({s.metric for s in specs if s.statistic != "trend"})
     for n in _lookbacks(specs):
-        in_n = F.col("recency") <= n
-        aggs.append(F.count(F.when(in_n, F.lit(1))).cast("int").alias(f"n{n}"))
+        aggs.append(f"CAST(count(CASE WHEN recency <= {n} THEN 1 END) AS INT) AS n{n}")
         for m in used_metrics:
-            x = F.when(in_n, F.col(metrics[m]).cast("double"))
-            aggs += [
-                F.max(x).alias(f"{m}_max{n}"),
-                F.avg(x).alias(f"{m}_avg{n}"),
-                F.stddev_samp(x).alias(f"{m}_sd{n}"),
-            ]
+            x = f"CASE WHEN recency <= {n} THEN {metrics[m]} END"
+            aggs += [f"max({x}) AS {m}_max{n}", f"avg({x}) AS {m}_avg{n}", f"stddev_samp({x}) AS {m}_sd{n}"]
     if need_smr:
-        aggs.append(F.first("expected", ignorenulls=True).alias("expected"))
-    frame = rows.groupBy("e", H).agg(*aggs)
+        aggs.append("first(expected, true) AS expected")
+    frame = rows.groupBy("e", H).agg(*[F.expr(a) for a in aggs])
 
     if isinstance(any_stored, bool):
         frame = frame.withColumn("any_stored", F.lit(any_stored))
@@ -240,92 +233,75 @@ def hospital_frame(
 
     stored = F.col("has_cur") == 1
     use_live = ~F.coalesce(F.col("any_stored"), F.lit(False)) & F.col("live_total").isNotNull()
-    frame = frame.withColumn(
-        "source", F.when(stored, "stored").when(use_live, "live").otherwise("none")
-    )
-    src = F.col("source")
-    frame = (
-        frame.withColumn(
-            "cur_total",
-            F.when(src == "stored", F.col("s_total")).when(src == "live", F.col("live_total")).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn(
-            "cur_deaths",
-            F.when(src == "stored", F.col("s_deaths")).when(src == "live", F.col("live_deaths")).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn(
-            "cur_rate",
-            F.when(src == "stored", F.col("s_rate"))
-            .when(src == "live", rate_2dp("live_deaths", "live_total"))
-            .otherwise(F.lit(0.0)),
-        )
+    source = F.when(stored, "stored").when(use_live, "live").otherwise("none")
+    cur_total = F.when(stored, F.col("s_total")).when(use_live, F.col("live_total")).otherwise(F.lit(0)).cast("long")
+    cur_deaths = F.when(stored, F.col("s_deaths")).when(use_live, F.col("live_deaths")).otherwise(F.lit(0)).cast("long")
+    cur_rate = (
+        F.when(stored, F.col("s_rate")).when(use_live, rate_2dp("live_deaths", "live_total")).otherwise(F.lit(0.0))
     )
+    frame = frame.select("*", source.alias("source"), cur_total.alias("cur_total"), cur_deaths.alias("cur_deaths"), cur_rate.alias("cur_rate"))
+    extra = [
+        _history(replace_current=False).cast(HISTORY_TYPE).alias("hist_stored"),
+        _history(replace_current=True).cast(HISTORY_TYPE).alias("hist_current"),
+    ]
     if need_smr:
-        frame = frame.withColumn(
-            "cur_smr", F.when(F.col("expected") > 0, F.col("cur_rate") / F.lit(100.0) / F.col("expected"))
-        )
-    return frame
+        extra.append(F.when(F.col("expected") > 0, F.col("cur_rate") / F.lit(100.0) / F.col("expected")).alias("cur_smr"))
+    return frame.select("*", *extra)
+
+
+def _label_sql(offset: int) -> str:
+    return f"format_string('%04d-%02d', CAST(floor((e - {offset}) / 12) AS INT), CAST(pmod(e - {offset}, 12) + 1 AS INT))"
+
+
+def _stored_or_zero_sql(k: int) -> str:
+    return f"CASE WHEN h{k}_present THEN h{k}_rate ELSE 0.0 END"
 
 
 def _stored_or_zero(k: int) -> Column:
-    return F.when(F.col(f"h{k}_present"), F.col(f"h{k}_rate")).otherwise(F.lit(0.0))
+    return F.expr(_stored_or_zero_sql(k))
 
 
 def _history(replace_current: bool) -> Column:
+    """Six {period, mortality_rate} entries for P-5 .. P; the last is the resolved current rate if asked."""
     entries = []
     for k in range(5, -1, -1):
-        rate = F.col("cur_rate") if (k == 0 and replace_current) else _stored_or_zero(k)
-        entries.append(
-            F.struct(period_label(F.col("e") - k).alias("period"), rate.alias("mortality_rate"))
-        )
-    return F.array(*entries)
+        rate = "cur_rate" if (k == 0 and replace_current) else _stored_or_zero_sql(k)
+        entries.append(f"named_struct('period', {_label_sql(k)}, 'mortality_rate', CAST({rate} AS DOUBLE))")
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def _model_struct(spec: ModelSpec) -> Column:
-    """One struct per model with its value, threshold, verdict and output fields."""
+    """One struct per model with its value, threshold, verdict and output fields, as one SQL expression."""
     if spec.statistic == "trend":
-        r3, r2, r1 = F.col("cur_rate"), _stored_or_zero(1), _stored_or_zero(2)
+        r3, r2, r1 = "cur_rate", _stored_or_zero_sql(1), _stored_or_zero_sql(2)
         value, threshold = r3, r1
-        fires = F.coalesce((r3 > r2) & (r2 > r1), F.lit(False))
-        n_base = F.lit(None).cast("int")
-        smr = F.lit(None).cast("double")
-        trend = F.struct(
-            period_label(F.col("e") - 2).alias("month1"),
-            period_label(F.col("e") - 1).alias("month2"),
-            period_label(F.col("e")).alias("month3"),
-            r1.alias("rate1"),
-            r2.alias("rate2"),
-            r3.alias("rate3"),
+        fires = f"coalesce(({r3}) > ({r2}) AND ({r2}) > ({r1}), false)"
+        n_base = "CAST(NULL AS INT)"
+        smr = "CAST(NULL AS DOUBLE)"
+        trend = (
+            f"named_struct('month1', {_label_sql(2)}, 'month2', {_label_sql(1)}, 'month3', {_label_sql(0)}, "
+            f"'rate1', {r1}, 'rate2', {r2}, 'rate3', {r3})"
         )
-        history = _history(replace_current=False)
-        order_value = F.col("cur_rate")
+        history = "hist_stored"
+        order_value = "cur_rate"
     else:
         m, n = spec.metric, spec.lookback
-        value = {
-            "deaths": F.col("cur_deaths").cast("double"),
-            "rate": F.col("cur_rate"),
-            "smr": F.col("cur_smr") if spec.metric == "smr" else F.lit(None).cast("double"),
-        }[m]
+        value = {"deaths": "CAST(cur_deaths AS DOUBLE)", "rate": "cur_rate", "smr": "cur_smr"}[m]
         if spec.statistic == "max":
-            threshold = F.col(f"{m}_max{n}")
+            threshold = f"{m}_max{n}"
         else:
-            threshold = F.col(f"{m}_avg{n}") + F.coalesce(F.col(f"{m}_sd{n}"), F.lit(0.0))
-        fires = above(value, threshold)
-        n_base = F.col(f"n{n}")
-        smr = value if m == "smr" else F.lit(None).cast("double")
-        trend = F.lit(None).cast(TREND_TYPE)
-        history = _history(replace_current=True)
+            threshold = f"{m}_avg{n} + coalesce({m}_sd{n}, 0.0)"
+        fires = f"coalesce(({value}) - ({threshold}) > {TOLERANCE!r}, false)"
+        n_base = f"n{n}"
+        smr = value if m == "smr" else "CAST(NULL AS DOUBLE)"
+        trend = f"CAST(NULL AS {TREND_TYPE})"
+        history = "hist_current"
         order_value = value
-    return F.struct(
-        F.lit(spec.model_id).alias("model_id"),
-        value.alias("value"),
-        threshold.cast("double").alias("threshold"),
-        n_base.alias("baseline_months"),
-        fires.alias("fires"),
-        order_value.alias("order_value"),
-        smr.alias("smr"),
-        history.cast(HISTORY_TYPE).alias("history"),
-        trend.cast(TREND_TYPE).alias("trend"),
+    return F.expr(
+        f"named_struct('model_id', '{spec.model_id}', 'value', CAST({value} AS DOUBLE), "
+        f"'threshold', CAST({threshold} AS DOUBLE), 'baseline_months', {n_base}, 'fires', {fires}, "
+        f"'order_value', CAST({order_value} AS DOUBLE), 'smr', {smr}, 'history', {history}, "
+        f"'trend', CAST({trend} AS {TREND_TYPE}))"
     )
 
 

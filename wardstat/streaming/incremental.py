@@ -24,7 +24,6 @@ from wardstat.functions.columns import is_death, rate_2dp
 from wardstat.functions.ordering import bounded_broadcast
 from wardstat.operators.mortality import DISCHARGE, DISPOSITION
 from wardstat.sources import schemas
-from wardstat.sources.ingest import read_stays
 from wardstat.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -71,7 +70,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, stays_path: str, store:
         if bounds["first"] is None:
             return
         first, last = bounds["first"], bounds["last"]
-        stays = read_stays(spark, stays_path)
+        stays = spark.read.schema(schemas.STAYS).option("recursiveFileLookup", "true").parquet(stays_path)
         if daily:
             store.daily.upsert(recompute_days(stays, days, first, last))
         if monthly:
@@ -93,9 +92,15 @@ def run_incremental(
     """Process every stay file landed in ``stays_path`` that the checkpoint has not seen, then stop.
 
     Runs with an available-now trigger: a scheduled run drains what has
-    arrived, in batches of ``files_per_batch`` files, and returns.
+    arrived, in batches of ``files_per_batch`` files, and returns. Files may
+    land directly in the folder or in sub-folders (one per delivery).
     """
-    source = spark.readStream.schema(schemas.STAYS).option("maxFilesPerTrigger", files_per_batch).parquet(stays_path)
+    source = (
+        spark.readStream.schema(schemas.STAYS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(stays_path)
+    )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         log.info("stay batch %d", epoch_id)
