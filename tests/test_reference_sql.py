@@ -62,6 +62,7 @@ CASES = {
     "backfill_history": (J.backfill_history, mortality.MONTHLY_MORTALITY_SQL),
     "bed_days_refresh": (J.bed_days_refresh, census.BED_DAYS_SQL),
     "stays_ingest": (J.stays_ingest, ingest.STAYS_INGEST_SQL),
+    "stay_problems": (J.stay_problems, ingest.STAY_PROBLEMS_SQL),
 }
 
 

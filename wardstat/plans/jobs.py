@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.jobs import alerting, refresh
 from wardstat.session import run_dir, use_utc
-from wardstat.sources.ingest import ingest_stays
+from wardstat.sources.ingest import ingest_stays, problem_counts
 from wardstat.sources.store import Store
 from wardstat.sources.tables import Tables
 
@@ -97,3 +97,7 @@ def scheduled_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stays_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_stays(use_utc(spark), Tables(spark, tables_dir).path("icu_stays"))
+
+
+def stay_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return problem_counts(stays_ingest(spark, tables_dir))

@@ -67,3 +67,5 @@ SELECT patient_id, cpmrn, encounters, hospital_name, icu_admit_date, icu_dischar
             WHEN expected_death_percentage < 0 OR expected_death_percentage > 1 THEN 'bad_expected' END AS problem
 FROM icu_stays
 """
+
+STAY_PROBLEMS_SQL = f"SELECT problem, CAST(count(*) AS BIGINT) AS n_rows FROM ({STAYS_INGEST_SQL}) GROUP BY problem"
