@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,44 +39,53 @@ def _measures(rows: DataFrame, keys: list) -> DataFrame:
     return out.withColumn("mortality_rate", rate_2dp("deaths", "total_patients"))
 
 
-def recompute_days(stays: DataFrame, touched: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Daily measures of the touched (hospital, date) keys from all stays.
+def touched_rows(stays: DataFrame, months: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Stay rows discharged in a touched (hospital, year, month).
 
-    ``first`` and ``last`` bound the touched days, so the scan of the stays is
-    pruned to that discharge range before the semi join with the keys.
+    ``first`` and ``last`` bound the touched days: the range filter prunes the
+    scan, then a semi join keeps exactly the touched hospital months. The
+    touched keys are broadcast when a count proves them small.
     """
-    rows = stays.filter(cal.ts_in_days(DISCHARGE, first, last)).withColumn("date", F.to_date(DISCHARGE))
-    rows = rows.join(bounded_broadcast(touched), [H, "date"], "left_semi")
-    return _measures(rows, [H, "date"]).select(H, "date", "total_patients", "deaths", "mortality_rate")
-
-
-def recompute_months(stays: DataFrame, touched: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Monthly measures of the touched (hospital, year, month) keys from all stays."""
     first = first.replace(day=1)
     last = cal.idx_last_day(cal.idx_of(last))
-    rows = stays.filter(cal.ts_in_days(DISCHARGE, first, last))
-    rows = rows.withColumn("year", F.year(DISCHARGE)).withColumn("month", F.month(DISCHARGE))
-    rows = rows.join(bounded_broadcast(touched), [H, "year", "month"], "left_semi")
+    rows = stays.filter(cal.ts_in_days(DISCHARGE, first, last)).select(
+        H, DISCHARGE, DISPOSITION, F.year(DISCHARGE).alias("year"), F.month(DISCHARGE).alias("month")
+    )
+    return rows.join(bounded_broadcast(months), [H, "year", "month"], "left_semi")
+
+
+def recompute_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily measures of the touched (hospital, date) keys from the rows of their months."""
+    dated = rows.withColumn("date", F.to_date(DISCHARGE)).join(bounded_broadcast(days), [H, "date"], "left_semi")
+    return _measures(dated, [H, "date"]).select(H, "date", "total_patients", "deaths", "mortality_rate")
+
+
+def recompute_months(rows: DataFrame) -> DataFrame:
+    """Monthly measures of the touched (hospital, year, month) keys."""
     return _measures(rows, [H, "year", "month"])
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, stays_path: str, store: Store, daily: bool, monthly: bool) -> None:
-    """Recompute and upsert every key that ``batch`` touches."""
+    """Recompute and upsert every key that ``batch`` touches, from all landed stays."""
     keyed = batch.filter(F.col(DISCHARGE).isNotNull() & F.col(H).isNotNull()).select(
         H, F.to_date(DISCHARGE).alias("date")
     )
-    days = keyed.distinct().persist()
+    days = keyed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
         if bounds["first"] is None:
             return
-        first, last = bounds["first"], bounds["last"]
+        months = days.select(H, F.year("date").alias("year"), F.month("date").alias("month")).distinct()
         stays = spark.read.schema(schemas.STAYS).option("recursiveFileLookup", "true").parquet(stays_path)
-        if daily:
-            store.daily.upsert(recompute_days(stays, days, first, last))
-        if monthly:
-            months = days.select(H, F.year("date").alias("year"), F.month("date").alias("month")).distinct()
-            store.monthly.upsert(recompute_months(stays, months, first, last))
+        # The rows of the touched hospital months serve both recomputes.
+        rows = touched_rows(stays, months, bounds["first"], bounds["last"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if daily:
+                store.daily.upsert(recompute_days(rows, days))
+            if monthly:
+                store.monthly.upsert(recompute_months(rows))
+        finally:
+            rows.unpersist()
     finally:
         days.unpersist()
 
