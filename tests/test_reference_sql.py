@@ -50,6 +50,7 @@ CASES = {
     "model_results": (A.model_results, alert_sql.MODEL_RESULTS_SQL),
     "all_models_gated": (A.all_models_gated, alert_sql.ALL_MODELS_GATED_SQL),
     "model_audit": (A.model_audit, alert_sql.MODEL_AUDIT_SQL),
+    "alert_backtest": (A.alert_backtest, alert_sql.ALERT_BACKTEST_SQL),
     "model10": (A.model10, alert_sql.MODEL_SQL["model10"]),
     "model13": (A.model13, alert_sql.MODEL_SQL["model13"]),
     "current_month_resolve": (A.current_month_resolve, alert_sql.CURRENT_MONTH_RESOLVE_SQL),

@@ -185,3 +185,40 @@ SELECT ids.model_id, CAST(count(r.hospital_name) AS BIGINT) AS alert_count,
 FROM ids LEFT JOIN ({MODEL_RESULTS_SQL}) r USING (model_id)
 GROUP BY ids.model_id
 """
+
+# Model 10 replayed at the end of every month of 2025-01 .. 2025-10, each month
+# seeing only the rows stored up to it.
+ALERT_BACKTEST_SQL = f"""
+WITH m AS (
+  SELECT hospital_name AS h, year * 12 + month - 1 AS midx, deaths, mortality_rate AS rate FROM monthly_cache),
+ev AS (SELECT range AS e FROM range({2025 * 12}, {2025 * 12 + 10})),
+vis AS (SELECT ev.e, m.* FROM ev JOIN m ON m.midx <= ev.e),
+cand AS (SELECT DISTINCT e, h FROM vis),
+flags AS (SELECT e, h, bool_or(midx = e) AS has_cur FROM vis GROUP BY e, h),
+anycur AS (SELECT ev.e, EXISTS (SELECT 1 FROM m WHERE m.midx = ev.e) AS any_stored FROM ev),
+live AS (
+  SELECT year(ts) * 12 + month(ts) - 1 AS e, hospital_name AS h, count(*) AS n, count(*) FILTER (WHERE {_DEATH}) AS d
+  FROM (SELECT *, timezone('UTC', icu_admit_date) AS ts FROM icu_stays)
+  WHERE hospital_name IS NOT NULL AND ts >= TIMESTAMP '2025-01-01' AND ts < TIMESTAMP '2025-11-01'
+  GROUP BY 1, 2),
+cur AS (
+  SELECT c.e, c.h,
+    CASE WHEN s.h IS NOT NULL THEN s.deaths WHEN NOT a.any_stored AND l.h IS NOT NULL THEN l.d ELSE 0 END AS deaths,
+    CASE WHEN s.h IS NOT NULL THEN s.rate
+         WHEN NOT a.any_stored AND l.h IS NOT NULL THEN round_even(CAST(l.d AS DOUBLE) / l.n * 100 * 100, 0) / 100
+         ELSE 0.0 END AS rate
+  FROM cand c JOIN anycur a USING (e)
+  LEFT JOIN m s ON s.h = c.h AND s.midx = c.e
+  LEFT JOIN live l ON l.h = c.h AND l.e = c.e),
+base AS (
+  SELECT v.e, v.h, v.rate, row_number() OVER (PARTITION BY v.e, v.h ORDER BY v.midx DESC) AS recency
+  FROM vis v JOIN flags f USING (e, h)
+  WHERE v.midx <> CASE WHEN f.has_cur THEN v.e ELSE v.e - 1 END),
+thr AS (SELECT e, h, max(rate) AS threshold FROM base WHERE recency <= 6 GROUP BY e, h)
+SELECT strftime(make_date(CAST(cur.e // 12 AS BIGINT), CAST(cur.e % 12 + 1 AS BIGINT), 1), '%Y-%m') AS period,
+       cur.h AS hospital_name,
+       CAST(row_number() OVER (PARTITION BY cur.e ORDER BY cur.rate DESC, cur.h) AS INTEGER) AS rank,
+       CAST(cur.deaths AS BIGINT) AS deaths, cur.rate AS mortality_rate, thr.threshold
+FROM cur JOIN thr USING (e, h)
+WHERE cur.rate - thr.threshold > 1e-9
+"""
