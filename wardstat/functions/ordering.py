@@ -1,32 +1,42 @@
-"""Positions in a global order without funnelling every row through one task."""
+"""Positions in a global order without funnelling the rows through one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.session import shared_dir
 
-def with_position(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
-    """Add 1-based positions in the order (group, *order).
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
-    Rows are numbered inside each group by a window partitioned by the group;
-    the groups' sizes are summed in group order to give each group its offset.
-    Only the per-group counts (one row per group, such as per hospital) meet in
-    a single task, never the rows themselves.
+
+def with_position(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
+    """Add consecutive 1-based positions in the order of ``order`` (a unique key).
+
+    The rows are range-partitioned and sorted on the key, so each task holds
+    one slice of the order and numbers its own rows; the checkpoint fixes the
+    slices and the numbers. Only the slice sizes (one row per task) meet in one
+    place, to give each slice its offset.
     """
-    counts = df.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_g",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    shared_dir(df.sparkSession)
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    sliced = (
+        df.repartitionByRange(*cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    local = df.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(group).orderBy(*[F.col(c).asc() for c in order]))
+    part = F.shiftright("_id", _LOCAL_BITS)
+    sizes = sliced.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_offset"
+        ),
     )
-    joined = local.join(offsets, local[group].eqNullSafe(offsets["_g"]))
-    return joined.withColumn(name, (F.col("_offset") + F.col("_i")).cast("long")).drop("_g", "_offset", "_i")
+    local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    out = sliced.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("long")).drop("_part", "_offset", "_id")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import month_index, period_label
@@ -43,19 +43,16 @@ def alert_summary(alerts: DataFrame, model_ids=None) -> DataFrame:
 
 
 def hospital_list(monthly: DataFrame) -> DataFrame:
-    """Distinct stored hospital names with their 1-based rank by code point.
-
-    The ranking window sees one row per hospital.
-    """
-    names = monthly.select(H).distinct()
-    return names.select(F.row_number().over(Window.orderBy(F.col(H).asc())).cast("int").alias("rank"), H)
+    """Distinct stored hospital names with their 1-based rank by code point."""
+    names = with_position(monthly.select(H).distinct(), [H], "rank")
+    return names.select(F.col("rank").cast("int"), H)
 
 
 def monthly_read(monthly: DataFrame, hospital: str | None = None, start=None, end=None) -> DataFrame:
     """Stored monthly rows for an optional hospital and inclusive month range, numbered in order."""
     rows = for_hospital(month_range(monthly, start, end), hospital)
     rows = rows.select(H, "year", "month", "total_patients", "deaths", "mortality_rate")
-    return with_position(rows, H, ["year", "month"])
+    return with_position(rows, [H, "year", "month"])
 
 
 def daily_read(daily: DataFrame, start="2025-11-19", end="2025-11-19") -> DataFrame:
@@ -76,7 +73,7 @@ def bed_days_read(bed_days: DataFrame, hospital: str | None = None, start=None,
         rows = rows.filter(F.col("date") >= F.lit(str(start)).cast("date"))
     if end is not None:
         rows = rows.filter(F.col("date") <= F.lit(str(end)).cast("date"))
-    rows = with_position(rows.select(H, "date", "total_pbd"), H, ["date"])
+    rows = with_position(rows.select(H, "date", "total_pbd"), [H, "date"])
     return rows.select("seq", H, "date", "total_pbd")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.functions.ordering import with_position
 from wardstat.operators import alerts, census, limits, messages, movers, mortality, summaries
 from wardstat.session import use_utc
 from wardstat.sources.tables import Tables
@@ -104,9 +105,7 @@ def hospital_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = limits.monthly_series(_t(spark, tables_dir).monthly(), start="2024-11-19", end="2025-11-19")
-    from wardstat.functions.ordering import with_position
-
-    out = with_position(rows, "hospital_name", ["period"])
+    out = with_position(rows, ["hospital_name", "period"])
     return out.select(
         "seq", "hospital_name", "year", "month", "total_patients", "deaths", "mortality_rate", "period", "month_name", "label"
     )
