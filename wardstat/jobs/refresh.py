@@ -65,10 +65,11 @@ def daily_refresh(store: Store, stays: DataFrame, target_date=None, k: float = l
         return empty
     _report("daily", store.daily.upsert(day_rows))
     if cal.is_month_end(day):
-        rollup = _fixed(mortality.daily_to_monthly(store.daily.read(), store.monthly.read(), day))
+        days = store.daily.read_days(day.replace(day=1), day)
+        rollup = _fixed(mortality.daily_to_monthly(days, store.monthly.read(), day))
         _report("monthly", store.monthly.upsert(rollup))
     refresh_statistics(store, k)
-    return _fixed(limits.daily_breaches(store.daily.read(), store.limits.read(), day))
+    return _fixed(limits.daily_breaches(store.daily.read_days(day, day), store.limits.read(), day))
 
 
 def sync_diff(stays: DataFrame, monthly: DataFrame, year: int = 2025, month: int = 10, as_of=None) -> DataFrame:
