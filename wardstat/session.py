@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if conf_dir:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
