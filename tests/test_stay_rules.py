@@ -12,7 +12,7 @@ from wardstat.sources.ingest import flag_stays
 AS_OF = dt.date(2025, 11, 6)
 
 # Made-up stays of two hospitals, including a stay that ends on its admission day and open stays.
-F1 = [
+TWO_HOSPITALS = [
     stay("A", ts("2025-10-30T08:00"), ts("2025-11-02T10:00"), "Death", 0.10),
     stay("A", ts("2025-11-01T09:00"), ts("2025-11-03T09:00"), "Discharged", 0.10),
     stay("A", ts("2025-11-01T22:00"), ts("2025-11-03T01:00"), "Brain DEATH", 0.20),
@@ -24,8 +24,8 @@ F1 = [
 
 
 @pytest.fixture(scope="module")
-def f1(spark):
-    return stays_df(spark, F1)
+def two_hospitals(spark):
+    return stays_df(spark, TWO_HOSPITALS)
 
 
 def _nulls_first(t):
@@ -53,38 +53,38 @@ def test_two_decimal_text(spark):
     assert [tuple(r) for r in got] == [("0.12", "0.13"), ("0.38", "0.38"), ("1.00", "1.00"), ("-0.12", "-0.13"), (None, None)]
 
 
-def test_monthly_and_daily_mortality(f1):
-    assert rows(mortality.monthly_mortality(f1), "hospital_name", "year", "month", "total_patients", "deaths", "mortality_rate") == [
+def test_monthly_and_daily_mortality(two_hospitals):
+    assert rows(mortality.monthly_mortality(two_hospitals), "hospital_name", "year", "month", "total_patients", "deaths", "mortality_rate") == [
         ("A", 2025, 11, 4, 2, 50.0),
         ("B", 2025, 10, 1, 0, 0.0),
     ]
-    assert rows(mortality.daily_mortality(f1, "2025-11-03"), "hospital_name", "total_patients", "deaths", "mortality_rate") == [
+    assert rows(mortality.daily_mortality(two_hospitals, "2025-11-03"), "hospital_name", "total_patients", "deaths", "mortality_rate") == [
         ("A", 2, 1, 50.0)
     ]
 
 
-def test_current_month_counts_admissions(f1):
-    got = rows(mortality.month_mortality_all(f1, 2025, 11, AS_OF), "hospital_name", "total_patients", "deaths", "mortality_rate")
+def test_current_month_counts_admissions(two_hospitals):
+    got = rows(mortality.month_mortality_all(two_hospitals, 2025, 11, AS_OF), "hospital_name", "total_patients", "deaths", "mortality_rate")
     assert got == [("A", 4, 1, 25.0), ("B", 1, 1, 100.0)]
-    past = rows(mortality.month_mortality_all(f1, 2025, 10, AS_OF), "hospital_name", "total_patients")
+    past = rows(mortality.month_mortality_all(two_hospitals, 2025, 10, AS_OF), "hospital_name", "total_patients")
     assert past == [("B", 1)]
-    assert rows(mortality.month_mortality_one(f1, "B", 2025, 11, AS_OF), "hospital_name") == [("B",)]
+    assert rows(mortality.month_mortality_one(two_hospitals, "B", 2025, 11, AS_OF), "hospital_name") == [("B",)]
 
 
-def test_expected_rate(f1):
-    assert rows(mortality.expected_rate(f1), "hospital_name", "expected_death_percentage") == [("A", 0.10)]
+def test_expected_rate(two_hospitals):
+    assert rows(mortality.expected_rate(two_hospitals), "hospital_name", "expected_death_percentage") == [("A", 0.10)]
 
 
-def test_bed_days_count_distinct_spans(f1):
-    got = rows(census.bed_days(f1, "2025-11-01", "2025-11-06", AS_OF), "hospital_name", "date", "total_pbd")
+def test_bed_days_count_distinct_spans(two_hospitals):
+    got = rows(census.bed_days(two_hospitals, "2025-11-01", "2025-11-06", AS_OF), "hospital_name", "date", "total_pbd")
     a = [(d.day, n) for h, d, n in got if h == "A"]
     b = [(d.day, n) for h, d, n in got if h == "B"]
     assert a == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 1)]
     assert b == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1)]
 
 
-def test_census_counts_every_stay(f1):
-    got = rows(census.census(f1, "2025-11-01", "2025-11-06", AS_OF), "hospital_name", "date", "census")
+def test_census_counts_every_stay(two_hospitals):
+    got = rows(census.census(two_hospitals, "2025-11-01", "2025-11-06", AS_OF), "hospital_name", "date", "census")
     a = [(d.day, n) for h, d, n in got if h == "A"]
     b = [(d.day, n) for h, d, n in got if h == "B"]
     assert a == [(1, 3), (2, 3), (3, 2), (4, 1), (5, 1), (6, 1)]

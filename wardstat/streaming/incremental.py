@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import calendar as cal
 from wardstat.functions.columns import is_death, rate_2dp
-from wardstat.functions.ordering import bounded_broadcast
 from wardstat.operators.mortality import DISCHARGE, DISPOSITION
 from wardstat.sources import schemas
 from wardstat.sources.store import Store
 
 log = logging.getLogger(__name__)
 H = "hospital_name"
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _measures(rows: DataFrame, keys: list) -> DataFrame:
@@ -43,20 +43,19 @@ def touched_rows(stays: DataFrame, months: DataFrame, first: dt.date, last: dt.d
     """Stay rows discharged in a touched (hospital, year, month).
 
     ``first`` and ``last`` bound the touched days: the range filter prunes the
-    scan, then a semi join keeps exactly the touched hospital months. The
-    touched keys are broadcast when a count proves them small.
+    scan, then a semi join keeps exactly the touched hospital months.
     """
     first = first.replace(day=1)
     last = cal.idx_last_day(cal.idx_of(last))
     rows = stays.filter(cal.ts_in_days(DISCHARGE, first, last)).select(
         H, DISCHARGE, DISPOSITION, F.year(DISCHARGE).alias("year"), F.month(DISCHARGE).alias("month")
     )
-    return rows.join(bounded_broadcast(months), [H, "year", "month"], "left_semi")
+    return rows.join(months, [H, "year", "month"], "left_semi")
 
 
 def recompute_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Daily measures of the touched (hospital, date) keys from the rows of their months."""
-    dated = rows.withColumn("date", F.to_date(DISCHARGE)).join(bounded_broadcast(days), [H, "date"], "left_semi")
+    dated = rows.withColumn("date", F.to_date(DISCHARGE)).join(days, [H, "date"], "left_semi")
     return _measures(dated, [H, "date"]).select(H, "date", "total_patients", "deaths", "mortality_rate")
 
 
@@ -72,10 +71,13 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, stays_path: str, store:
     )
     days = keyed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bounds = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        bounds = days.agg(F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("n")).first()
         if bounds["first"] is None:
             return
         months = days.select(H, F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+        if bounds["n"] <= MAX_BROADCAST_KEYS:
+            # The count just taken proves the touched keys small enough to send to every task.
+            days, months = F.broadcast(days), F.broadcast(months)
         stays = spark.read.schema(schemas.STAYS).option("recursiveFileLookup", "true").parquet(stays_path)
         # The rows of the touched hospital months serve both recomputes.
         rows = touched_rows(stays, months, bounds["first"], bounds["last"]).persist(StorageLevel.MEMORY_AND_DISK)
