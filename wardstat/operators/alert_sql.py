@@ -13,13 +13,21 @@ _DEATH = "coalesce(contains(lower(icu_discharge_disposition), 'death'), false)"
 _TREND_TYPE = "STRUCT(month1 VARCHAR, month2 VARCHAR, month3 VARCHAR, rate1 DOUBLE, rate2 DOUBLE, rate3 DOUBLE)"
 _LABEL = "strftime(make_date(CAST(k // 12 AS BIGINT), CAST(k % 12 + 1 AS BIGINT), 1), '%Y-%m')"
 
+# Whether any hospital has a stored row for the current month.
+_ANY_STORED = f"(SELECT count(*) > 0 FROM monthly_cache WHERE year * 12 + month - 1 = {_P})"
+# One history entry of month index k: the stored rate, 0.0 when the month has no row.
+_HIST_ENTRY = (
+    f"{{'period': {_LABEL}, "
+    "'mortality_rate': CASE WHEN len(map_extract(mp, k)) = 0 THEN 0.0 ELSE map_extract(mp, k)[1] END}"
+)
+
 _COMMON = f"""
 m AS (
   SELECT hospital_name AS h, year * 12 + month - 1 AS midx, total_patients, deaths, mortality_rate AS rate
   FROM monthly_cache),
 cand AS (SELECT DISTINCT h FROM m),
 flags AS (SELECT h, bool_or(midx = {_P}) AS has_cur FROM m GROUP BY h),
-anycur AS (SELECT count(*) > 0 AS any_stored FROM m WHERE midx = {_P}),
+
 ex AS (
   SELECT hospital_name AS h, min(expected_death_percentage) AS e FROM icu_stays
   WHERE hospital_name IS NOT NULL AND expected_death_percentage IS NOT NULL GROUP BY 1),
@@ -32,11 +40,13 @@ live AS (
   GROUP BY 1),
 cur AS (
   SELECT c.h,
-    CASE WHEN s.h IS NOT NULL THEN s.deaths WHEN NOT a.any_stored AND l.h IS NOT NULL THEN l.d ELSE 0 END AS deaths,
+    CASE WHEN s.h IS NOT NULL THEN 'stored' WHEN NOT {_ANY_STORED} AND l.h IS NOT NULL THEN 'live' ELSE 'none' END AS source,
+    CASE WHEN s.h IS NOT NULL THEN s.total_patients WHEN NOT {_ANY_STORED} AND l.h IS NOT NULL THEN l.n ELSE 0 END AS total,
+    CASE WHEN s.h IS NOT NULL THEN s.deaths WHEN NOT {_ANY_STORED} AND l.h IS NOT NULL THEN l.d ELSE 0 END AS deaths,
     CASE WHEN s.h IS NOT NULL THEN s.rate
-         WHEN NOT a.any_stored AND l.h IS NOT NULL THEN round_even(CAST(l.d AS DOUBLE) / l.n * 100 * 100, 0) / 100
+         WHEN NOT {_ANY_STORED} AND l.h IS NOT NULL THEN round_even(CAST(l.d AS DOUBLE) / l.n * 100 * 100, 0) / 100
          ELSE 0.0 END AS rate
-  FROM cand c CROSS JOIN anycur a
+  FROM cand c
   LEFT JOIN m s ON s.h = c.h AND s.midx = {_P}
   LEFT JOIN live l ON l.h = c.h),
 prev AS (SELECT h, deaths AS prev_deaths FROM m WHERE midx = {_P - 1}),
@@ -46,12 +56,12 @@ base AS (
          row_number() OVER (PARTITION BY m.h ORDER BY m.midx DESC) AS recency
   FROM m JOIN flags f USING (h) LEFT JOIN ex USING (h)
   WHERE m.midx <= {_P} AND m.midx <> CASE WHEN f.has_cur THEN {_P} ELSE {_P - 1} END),
+rate_maps AS (SELECT h, map(list(midx), list(rate)) AS mp FROM m GROUP BY h),
 stored_hist AS (
-  SELECT c.h, list({{'period': {_LABEL}, 'mortality_rate': CASE WHEN s.h IS NULL THEN 0.0 ELSE s.rate END}} ORDER BY k) AS hist5,
-         list({{'period': {_LABEL}, 'mortality_rate': CASE WHEN s.h IS NULL THEN 0.0 ELSE s.rate END}} ORDER BY k)
-           FILTER (WHERE k < {_P}) AS hist_prior
-  FROM cand c CROSS JOIN range({_P - 5}, {_P + 1}) r(k) LEFT JOIN m s ON s.h = c.h AND s.midx = r.k
-  GROUP BY c.h),
+  SELECT h,
+         list_transform(range({_P - 5}, {_P + 1}), lambda k: {_HIST_ENTRY}) AS hist5,
+         list_transform(range({_P - 5}, {_P}), lambda k: {_HIST_ENTRY}) AS hist_prior
+  FROM rate_maps),
 rates3 AS (
   SELECT c.h,
     CASE WHEN s1.h IS NULL THEN 0.0 ELSE s1.rate END AS r2,
@@ -119,13 +129,9 @@ ALL_MODELS_GATED_SQL = _all_models(True)
 
 CURRENT_MONTH_RESOLVE_SQL = f"""
 WITH {_COMMON}
-SELECT c.h AS hospital_name,
-  CAST(CASE WHEN s.h IS NOT NULL THEN s.total_patients WHEN NOT a.any_stored AND l.h IS NOT NULL THEN l.n ELSE 0 END AS BIGINT) AS total_patients,
-  CAST(cur.deaths AS BIGINT) AS deaths, cur.rate AS mortality_rate,
-  CASE WHEN s.h IS NOT NULL THEN 'stored' WHEN NOT a.any_stored AND l.h IS NOT NULL THEN 'live' ELSE 'none' END AS source
-FROM cand c CROSS JOIN anycur a JOIN cur ON cur.h = c.h
-LEFT JOIN m s ON s.h = c.h AND s.midx = {_P}
-LEFT JOIN live l ON l.h = c.h
+SELECT h AS hospital_name, CAST(total AS BIGINT) AS total_patients, CAST(deaths AS BIGINT) AS deaths,
+       rate AS mortality_rate, source
+FROM cur
 """
 
 PREVIOUS_MONTH_DEATHS_SQL = f"""

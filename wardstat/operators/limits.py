@@ -176,9 +176,12 @@ WITH r AS (SELECT * FROM monthly_cache WHERE year * 12 + month BETWEEN 2024 * 12
 SELECT r.hospital_name, r.year, r.month, make_date(r.year, r.month, 1) AS period,
        strftime(make_date(r.year, r.month, 1), '%B') AS month_name,
        strftime(make_date(r.year, r.month, 1), '%B') || ' ' || CAST(r.year AS VARCHAR) AS label,
-       r.total_patients, r.deaths, r.mortality_rate, s.avg_mortality_rate, s.std_deviation, s.threshold_3sd,
-       coalesce(r.mortality_rate - s.threshold_3sd > 1e-9, false) AS breach
-FROM r CROSS JOIN s
+       r.total_patients, r.deaths, r.mortality_rate,
+       (SELECT avg_mortality_rate FROM s) AS avg_mortality_rate,
+       (SELECT std_deviation FROM s) AS std_deviation,
+       (SELECT threshold_3sd FROM s) AS threshold_3sd,
+       coalesce(r.mortality_rate - (SELECT threshold_3sd FROM s) > 1e-9, false) AS breach
+FROM r
 """
 
 MONTHLY_SERIES_SQL = """
