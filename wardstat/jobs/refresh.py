@@ -47,7 +47,7 @@ def backfill_history(store: Store, stays: DataFrame) -> DataFrame:
     Returns the monthly aggregate, NULL hospitals included (they are not written).
     """
     monthly = _fixed(mortality.monthly_mortality(stays))
-    _report("monthly", store.monthly.upsert(monthly))
+    _report("monthly", store.monthly.upsert(monthly, fixed=True))
     refresh_statistics(store)
     return monthly
 
@@ -63,11 +63,11 @@ def daily_refresh(store: Store, stays: DataFrame, target_date=None, k: float = l
     if day_rows.isEmpty():
         log.info("no discharges on %s; nothing written", day)
         return empty
-    _report("daily", store.daily.upsert(day_rows))
+    _report("daily", store.daily.upsert(day_rows, fixed=True))
     if cal.is_month_end(day):
         days = store.daily.read_days(day.replace(day=1), day)
         rollup = _fixed(mortality.daily_to_monthly(days, store.monthly.read(), day))
-        _report("monthly", store.monthly.upsert(rollup))
+        _report("monthly", store.monthly.upsert(rollup, fixed=True))
     refresh_statistics(store, k)
     return _fixed(limits.daily_breaches(store.daily.read_days(day, day), store.limits.read(), day))
 
@@ -117,14 +117,14 @@ def month_sync(store: Store, stays: DataFrame, year: int, month: int, overwrite:
             "change",
         )
     )
-    _report("monthly", store.monthly.upsert(labelled.drop("change")))
+    _report("monthly", store.monthly.upsert(labelled.drop("change"), fixed=True))
     return labelled
 
 
 def bed_days_refresh(store: Store, stays: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
     """Compute bed days over the capped range and upsert them; returns the computed rows."""
     rows = _fixed(census.bed_days(stays, start, end, as_of))
-    _report("bed_days", store.bed_days.upsert(rows))
+    _report("bed_days", store.bed_days.upsert(rows, fixed=True))
     return rows
 
 

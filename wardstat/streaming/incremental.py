@@ -82,10 +82,11 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, stays_path: str, store:
         # The rows of the touched hospital months serve both recomputes.
         rows = touched_rows(stays, months, bounds["first"], bounds["last"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # The recomputed keys come from the cached rows, so they are cheap to read again.
             if daily:
-                store.daily.upsert(recompute_days(rows, days))
+                store.daily.upsert(recompute_days(rows, days), fixed=True)
             if monthly:
-                store.monthly.upsert(recompute_months(rows))
+                store.monthly.upsert(recompute_months(rows), fixed=True)
         finally:
             rows.unpersist()
     finally:
