@@ -167,7 +167,7 @@ def stays_for_hospitals(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
     otherwise the join shuffles and adaptive execution splits a hot hospital.
     """
     names = hospitals.select(H).filter(F.col(H).isNotNull()).distinct()
-    return stays.join(bounded_broadcast(names), H, "left_semi")
+    return stays.join(bounded_broadcast(names), H, "left_semi").select(*stays.columns)
 
 
 def monthly_smr(monthly: DataFrame, expected: DataFrame) -> DataFrame:
