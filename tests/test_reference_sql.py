@@ -9,7 +9,6 @@ from wardstat.plans import alerts as A
 from wardstat.plans import jobs as J
 from wardstat.plans import reports as R
 from wardstat.sources import ingest
-from wardstat.streaming import incremental
 
 CASES = {
     "monthly_mortality": (R.monthly_mortality, mortality.MONTHLY_MORTALITY_SQL),
@@ -80,9 +79,3 @@ def test_matches_reference_sql(spark, tables, name):
     path, con = tables
     plan, sql = CASES[name]
     assert_same(plan(spark, path), con, sql) >= 0
-
-
-def test_stream_sql_constants_are_valid(tables):
-    _, con = tables
-    for sql in (incremental.INCREMENTAL_REFRESH_SQL, incremental.INCREMENTAL_MONTHLY_SQL):
-        assert con.sql(sql).fetchall()

@@ -129,39 +129,3 @@ def run_incremental(
     if query.exception() is not None:
         raise RuntimeError(f"stay stream failed: {query.exception()}")
 
-
-_FRESH = """
-  SELECT hospital_name, {keys}, CAST(count(*) AS BIGINT) AS total_patients,
-         CAST(count(*) FILTER (WHERE coalesce(contains(lower(icu_discharge_disposition), 'death'), false)) AS BIGINT) AS deaths
-  FROM icu_stays WHERE icu_discharge_date IS NOT NULL AND hospital_name IS NOT NULL
-  GROUP BY ALL
-"""
-
-# Reference SQL (DuckDB): the tables after the stream drains equal a batch
-# recompute of every key the stays touch, with other stored keys unchanged.
-INCREMENTAL_REFRESH_SQL = (
-    "WITH fresh AS ("
-    + _FRESH.format(keys="CAST(timezone('UTC', icu_discharge_date) AS DATE) AS date")
-    + """)
-SELECT hospital_name, date, total_patients, deaths,
-       round_even(CAST(deaths AS DOUBLE) / total_patients * 100 * 100, 0) / 100 AS mortality_rate FROM fresh
-UNION ALL
-SELECT hospital_name, date, total_patients, deaths, mortality_rate FROM daily_cache d
-WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.hospital_name = d.hospital_name AND f.date = d.date)
-"""
-)
-
-INCREMENTAL_MONTHLY_SQL = (
-    "WITH fresh AS ("
-    + _FRESH.format(
-        keys="CAST(year(timezone('UTC', icu_discharge_date)) AS INTEGER) AS year, "
-        "CAST(month(timezone('UTC', icu_discharge_date)) AS INTEGER) AS month"
-    )
-    + """)
-SELECT hospital_name, year, month, total_patients, deaths,
-       round_even(CAST(deaths AS DOUBLE) / total_patients * 100 * 100, 0) / 100 AS mortality_rate FROM fresh
-UNION ALL
-SELECT hospital_name, year, month, total_patients, deaths, mortality_rate FROM monthly_cache d
-WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.hospital_name = d.hospital_name AND f.year = d.year AND f.month = d.month)
-"""
-)
