@@ -5,7 +5,6 @@ import tempfile
 
 import pytest
 from fixtures import T0, stay, stays_df, ts
-from pyspark.sql import functions as F
 
 from wardstat.jobs import alerting, refresh
 from wardstat.operators import mortality
@@ -119,8 +118,6 @@ def test_outbox_digest_and_all_clear(spark):
 
 
 def test_csv_export_quotes_fields(spark):
-    from fixtures import months_of
-
     # A made-up hospital name with a comma and quotes.
     name = 'St. "Quoted", North'
     monthly = spark.createDataFrame(
@@ -133,7 +130,6 @@ def test_csv_export_quotes_fields(spark):
     assert fields[0]["mortality_rate"] == "5.00" and fields[0]["month1"] == "0.00"
     lines = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-")).splitlines()
     assert lines[0].startswith("Hospital,Current Period,Deaths") and lines[1].startswith('"St. ""Quoted"", North",2025-11,5,')
-    assert months_of(2025, {1: 1})
 
 
 def test_results_json_parses(spark):

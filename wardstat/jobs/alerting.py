@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wardstat.functions import calendar as cal
 from wardstat.jobs import refresh
 from wardstat.operators import alerts, messages
-from wardstat.operators.mortality import DEFAULT_AS_OF
 from wardstat.sources.store import Store
 
 
