@@ -39,6 +39,24 @@ def with_position(df: DataFrame, order: list[str], name: str = "seq") -> DataFra
     return out.withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("long")).drop("_part", "_offset", "_id")
 
 
+def rank_within(
+    df: DataFrame, group: list[str], order: list[str], name: str = "rank", max_groups: int | None = None
+) -> DataFrame:
+    """Add 1-based ranks inside each group, in the ascending order of ``order`` (unique per group).
+
+    Positions are taken in the global order (group, order) by
+    :func:`with_position`; a group's rank is its row's position minus the
+    group's first position. Only one row per group (its first position) is
+    joined back: broadcast when the caller bounds the number of groups
+    (``max_groups``) or a count proves them few.
+    """
+    positioned = with_position(df, group + order, "_seq")
+    firsts = positioned.groupBy(*group).agg(F.min("_seq").alias("_first"))
+    small = F.broadcast(firsts) if max_groups is not None and max_groups <= 1_000_000 else bounded_broadcast(firsts)
+    ranked = positioned.join(small, group)
+    return ranked.withColumn(name, (F.col("_seq") - F.col("_first") + F.lit(1)).cast("int")).drop("_seq", "_first")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

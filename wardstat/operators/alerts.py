@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import calendar as cal
 from wardstat.functions.columns import TOLERANCE, is_death, month_index, period_label, rate_2dp
+from wardstat.functions.ordering import rank_within
 from wardstat.operators.mortality import ADMIT, DEFAULT_AS_OF, DISPOSITION, expected_rate
 
 H = "hospital_name"
@@ -326,14 +327,15 @@ def gate(rows: DataFrame, min_increase: int = 2) -> Column:
     return ~F.col("has_prev") | ((F.col("cur_deaths") - F.col("prev_deaths")) > F.lit(min_increase))
 
 
-def rank_alerts(alerts: DataFrame) -> DataFrame:
+def rank_alerts(alerts: DataFrame, n_months: int = 1) -> DataFrame:
     """Rank alerts 1.. within each model (and evaluation month): metric descending, then name.
 
-    The partition holds one model's alerts for one month, at most one row per
-    hospital, so its size is bounded by the number of hospitals.
+    The ranks come from positions in one global order, so no model's alerts
+    need to meet in a single task (the number of hospitals grows with the
+    data). There are at most 13 x ``n_months`` groups.
     """
-    w = Window.partitionBy("e", "model_id").orderBy(F.col("order_value").desc(), F.col(H).asc())
-    return alerts.withColumn("rank", F.row_number().over(w).cast("int"))
+    keyed = alerts.withColumn("_desc", -F.col("order_value"))
+    return rank_within(keyed, ["e", "model_id"], ["_desc", H], max_groups=len(MODELS) * n_months).drop("_desc")
 
 
 def alert_shape(ranked: DataFrame) -> DataFrame:
@@ -428,7 +430,7 @@ def backtest(
     if specs[0].metric == "smr":
         expected = expected_rate(stays).withColumnRenamed("expected_death_percentage", "expected")
     frame = hospital_frame(rows, specs, expected, live, any_stored)
-    ranked = rank_alerts(model_rows(frame, specs).filter(F.col("fires")))
+    ranked = rank_alerts(model_rows(frame, specs).filter(F.col("fires")), last - first + 1)
     return ranked.select(
         period_label("e").alias("period"),
         H,
