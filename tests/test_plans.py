@@ -6,7 +6,9 @@ import io
 
 import pytest
 
+from wardstat.operators import alerts
 from wardstat.plans import alerts as A
+from wardstat.sources.tables import Tables
 from wardstat.plans import reports as R
 
 PYTHON_OPS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -46,8 +48,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_models_share_one_pass_over_the_monthly_table(spark, sf001):
-    tree = plan_text(A.model_results(spark, sf001)).split("\n\n")[0]
+    t = Tables(spark, sf001)
+    frame = alerts.month_frame(t.monthly(), t.stays(), None, alerts.MODELS)
+    tree = plan_text(alerts.model_rows(frame, alerts.MODELS)).split("\n\n")[0]
     # One scan of the monthly table and one of the stays (expected fractions); one shuffle by hospital
     # feeds both baseline windows and the per-hospital aggregate.
     assert tree.count("Scan parquet") == 2
-    assert tree.count("Exchange") - tree.count("BroadcastExchange") <= 3
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") <= 2

@@ -354,7 +354,8 @@ def alert_shape(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _single_month_frame(monthly: DataFrame, stays: DataFrame, as_of, specs) -> DataFrame:
+def month_frame(monthly: DataFrame, stays: DataFrame, as_of, specs) -> DataFrame:
+    """The per-hospital model inputs for the month of ``as_of`` (see :func:`hospital_frame`)."""
     day = cal.as_date(as_of, DEFAULT_AS_OF)
     p = cal.idx_of(day)
     rows = stored_rows(monthly).withColumn("e", F.lit(p))
@@ -376,7 +377,7 @@ def evaluate_models(
 ) -> DataFrame:
     """Alerts of the given models (default all thirteen) for the month of ``as_of``."""
     specs = resolve_models(models)
-    frame = _single_month_frame(monthly, stays, as_of, specs)
+    frame = month_frame(monthly, stays, as_of, specs)
     rows = model_rows(frame, specs).filter(F.col("fires"))
     if gated:
         rows = rows.filter(gate(rows, min_increase))
@@ -394,7 +395,7 @@ def model_alerts(monthly: DataFrame, stays: DataFrame, model: str, as_of=None, g
 def model_audit(monthly: DataFrame, stays: DataFrame, as_of=None) -> DataFrame:
     """Every candidate hospital under models 1-12: value, threshold, baseline size and verdict."""
     specs = tuple(s for s in MODELS if s.statistic != "trend")
-    frame = _single_month_frame(monthly, stays, as_of, specs)
+    frame = month_frame(monthly, stays, as_of, specs)
     rows = model_rows(frame, specs)
     return rows.select(H, "model_id", "value", "threshold", "baseline_months", "fires")
 
@@ -502,7 +503,7 @@ def previous_month_deaths(monthly: DataFrame, as_of=None) -> DataFrame:
 
 def current_month_resolve(monthly: DataFrame, stays: DataFrame, as_of=None) -> DataFrame:
     """Current month per candidate: stored row, else live when P is wholly unstored, else zeros."""
-    frame = _single_month_frame(monthly, stays, as_of, ())
+    frame = month_frame(monthly, stays, as_of, ())
     return frame.select(
         H,
         F.col("cur_total").alias("total_patients"),
