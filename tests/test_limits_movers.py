@@ -113,3 +113,18 @@ def test_positions_are_global_and_consecutive(spark, movers_tables):
     got.sort()
     assert [s for s, _, _ in got] == list(range(1, len(got) + 1))
     assert [(h, m) for _, h, m in got] == sorted((h, m) for _, h, m in got)
+
+
+def test_series_and_reads_take_a_hospital_and_a_month_range(spark, movers_tables):
+    monthly, _ = movers_tables
+    rows = sorted(limits.hospital_series(monthly, "H08", "2025-06-15", "2025-08-02").collect(), key=lambda r: r["month"])
+    assert [(r["month"], r["month_name"], r["label"]) for r in rows] == [
+        (6, "June", "June 2025"),
+        (7, "July", "July 2025"),
+        (8, "August", "August 2025"),
+    ]
+    assert {r["threshold_3sd"] for r in rows} == {rows[0]["threshold_3sd"]}
+    read = summaries.monthly_read(monthly, "H01", "2025-09-30", None).collect()
+    assert sorted((r["seq"], r["month"]) for r in read) == [(1, 9), (2, 10)]
+    pooled = limits.range_statistics(monthly, "", "2025-05-01", "2025-05-31").collect()[0]
+    assert pooled["n_months"] == len(MOVERS)
