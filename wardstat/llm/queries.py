@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import decontamination, language, mixing, sharding, simhash
+from wardstat.llm import decontamination, fingerprints, language, mixing, sharding, simhash, url_rules
 from wardstat.llm.rows import documents, word_count
 
 
@@ -67,3 +67,33 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints lie within four bits, directly or through others."""
     groups = simhash.near_duplicates(documents(spark, tables_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a document's fingerprint survives an edit, and how far it resembles another document's.
+
+    The edit replaces the second half of the text by the beginning of the next
+    document, by descending doc_id.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    length, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    return (
+        fingerprints.with_next(docs)
+        .withColumn("_edited", edited)
+        .withColumn("_signatures", fingerprints.spot_signatures(F.col("_edited")))
+        .select(
+            "doc_id",
+            length.cast("long").alias("n_chars"),
+            F.sha2("_edited", 256).alias("edited_sha256"),
+            fingerprints.as_text(F.col("signatures")).alias("fingerprint"),
+            fingerprints.as_text(F.col("_signatures")).alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("signatures"), F.col("_signatures")).alias("near_edited"),
+            fingerprints.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        )
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the curated rules or those mined from them."""
+    return url_rules.judge(documents(spark, tables_dir, "pages").select("page_id", "url"))
