@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import decontamination, fingerprints, language, mixing, sharding, simhash, url_rules
+from wardstat.llm import decontamination, fingerprints, language, lines, mixing, sharding, simhash, url_rules
 from wardstat.llm.rows import documents, word_count
 
 
@@ -97,3 +97,9 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the curated rules or those mined from them."""
     return url_rules.judge(documents(spark, tables_dir, "pages").select("page_id", "url"))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that occur, word for word or nearly, earlier in the corpus."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return lines.without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")

@@ -76,29 +76,38 @@ def links(distinct: DataFrame, radius: int = 4, spare: int = 2, tile: int = 4096
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
     rows = distinct.select("node", "fingerprint", F.explode(keys).alias("bucket"))
-    large = rows.groupBy("bucket").count().filter(F.col("count") > tile).select("bucket", F.ceil(F.col("count") / tile).alias("parts"))
+    tiles = in_tiles(rows, tile)
+    found = tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(lambda rows: by_tile(rows, lambda tiles: _linked(tiles, radius)), "a long, b long")
+    return found.distinct()
+
+
+def in_tiles(rows: DataFrame, size: int) -> DataFrame:
+    """Replace ``bucket`` by ``tile``, so that rows of a bucket still meet, each two in some tile, but no tile grows with its bucket.
+
+    A bucket of more than ``size`` rows is cut into parts by ``node``, and there is a tile for each pair of parts.
+    """
+    large = rows.groupBy("bucket").count().filter(F.col("count") > size).select("bucket", F.ceil(F.col("count") / size).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    tiles = (
+    return (
         rows.join(large, "bucket", "left")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
-        .select("node", "fingerprint", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("tile"))
+        .withColumn("tile", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
+        .drop("bucket", "parts", "part", "other")
     )
-    found = tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(lambda rows: _compare_tiles(rows, radius), "a long, b long")
-    return found.distinct()
 
 
-def _compare_tiles(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFrame]:
-    """Compare within each tile; rows come sorted by tile, and a tile may go on in the next batch."""
+def by_tile(batches: Iterator[pd.DataFrame], compare) -> Iterator[pd.DataFrame]:
+    """Apply ``compare`` to whole tiles; rows come sorted by tile, and a tile may go on in the next batch."""
     rest = None
     for rows in batches:
         rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
         last = int(np.searchsorted(rows["tile"].to_numpy(), rows["tile"].iloc[-1])) if len(rows) else 0
         rest = rows.iloc[last:]
         if last:
-            yield _linked(rows.iloc[:last], radius)
+            yield compare(rows.iloc[:last])
     if rest is not None and len(rest):
-        yield _linked(rest, radius)
+        yield compare(rest)
 
 
 def _linked(rows: pd.DataFrame, radius: int) -> pd.DataFrame:
@@ -106,7 +115,7 @@ def _linked(rows: pd.DataFrame, radius: int) -> pd.DataFrame:
     ends = np.searchsorted(tiles, tiles, side="right")
     root = np.arange(len(rows))
     for a, b in close_pairs(rows["fingerprint"].to_numpy().view(np.uint64), ends, radius):
-        _unite(root, a, b)
+        unite(root, a, b)
     low = np.flatnonzero(root != np.arange(len(rows)))
     return pd.DataFrame({"a": nodes[low], "b": nodes[root[low]]})
 
@@ -158,7 +167,7 @@ def close_pairs(prints: np.ndarray, ends: np.ndarray, radius: int, step: int = 1
             yield row[which], word[which] * 64 + lane
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Join the groups of each pair (a, b); ``root`` names each row's group by its first row."""
     while True:
         a, b = root[a], root[b]
