@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import decontamination, fingerprints, language, lines, mixing, sharding, simhash, url_rules
+from wardstat.llm import decontamination, fingerprints, language, lines, mixing, passages, sharding, simhash, url_rules
 from wardstat.llm.rows import documents, word_count
 
 
@@ -103,3 +103,8 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that occur, word for word or nearly, earlier in the corpus."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     return lines.without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another one, exactly or nearly."""
+    return passages.repeated_passages(documents(spark, tables_dir))
