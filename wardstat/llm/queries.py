@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import decontamination, fingerprints, language, lines, mixing, passages, sharding, simhash, url_rules
+from wardstat.llm import decontamination, fingerprints, language, lines, mixing, passages, personal_data, sharding, simhash, url_rules
 from wardstat.llm.rows import documents, word_count
 
 
@@ -108,3 +108,27 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with another one, exactly or nearly."""
     return passages.repeated_passages(documents(spark, tables_dir))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card or phone numbers.
+
+    The counts and the checksum cover what the patterns find; ``spans`` and
+    n_added also have what the model adds.
+    """
+    docs = documents(spark, tables_dir)
+    found = docs.select("doc_id", personal_data.personal_data("text", personal_data.learn(docs), spark).alias("_spans"))
+    by_pattern = F.filter("_spans", lambda s: s["by_pattern"])
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.withColumns(
+        {f"n_{kind}": count(kind) for kind in personal_data.KINDS}
+        | {
+            "base_sha256": F.sha2(as_text(by_pattern), 256),
+            "spans": as_text(F.col("_spans")),
+            "n_added": F.size(F.filter("_spans", lambda s: ~s["by_pattern"])).cast("long"),
+        }
+    ).drop("_spans")
