@@ -55,8 +55,9 @@ def source_targets(sized: DataFrame, phases: list[list[float]] = PHASES, repeats
             .alias("target"),
             F.transform(
                 F.sequence(F.lit(0), F.size("_phases")),
-                lambda n: F.aggregate(F.slice("_phases", F.lit(1), n), F.lit(0.0), lambda a, x: a + x)
-                / (F.col("_weight") * F.size("_phases")),
+                lambda n: F.try_divide(
+                    F.aggregate(F.slice("_phases", F.lit(1), n), F.lit(0.0), lambda a, x: a + x), F.col("_weight") * F.size("_phases")
+                ),
             ).alias("starts"),
         )
     )
@@ -98,11 +99,11 @@ def mix(sized: DataFrame, phases: list[list[float]] = PHASES, repeats: int = 3,
 
     def copy(n):
         at = F.col("_first") + n * F.col("source_size")
-        share = at / F.col("target")
+        share = F.try_divide(at, "target")  # no share of nothing: a source without words has no copies
         phase = F.size(F.filter(F.slice("starts", 1, F.size("starts") - 1), lambda s: s <= share))
         start, end = F.get("starts", phase - 1), F.get("starts", phase)
         return F.struct(
-            ((phase - 1 + (share - start) / (end - start)) / (F.size("starts") - 1)).alias("position"),
+            ((phase - 1 + F.try_divide(share - start, end - start)) / (F.size("starts") - 1)).alias("position"),
             F.least("size", F.round("target").cast("long") - at).alias("words"),
         )
 

@@ -70,9 +70,11 @@ def shard_of(sharded: DataFrame, order: list[str]) -> Column:
 
     ``sharded`` comes from :func:`assign_shards`, with the same ``order``, whose
     values must be unique and not NULL. Only one row per shard is collected, so
-    wide rows get their shard where they lie, without a shuffle.
+    wide rows get their shard where they lie, without a shuffle. Without any rows the shard is NULL.
     """
     firsts = sharded.filter("slot = 0").select(*order, "shard").orderBy("shard").collect()
+    if not firsts:
+        return F.lit(None).cast("int")
     bounds = F.array(*[F.struct(F.struct(*[F.lit(r[c]).alias(c) for c in order]).alias("first"), F.lit(r["shard"]).alias("shard")) for r in firsts])
     here = F.struct(*order)
     return F.element_at(F.filter(bounds, lambda b: b["first"] <= here), -1)["shard"]
