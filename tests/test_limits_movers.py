@@ -48,22 +48,24 @@ def test_daily_breaches(spark):
     assert [r["hospital_name"] for r in limits.daily_breaches(daily, lim, day).collect()] == ["hot"]
 
 
-# Deaths/stays per month, May to October 2025, for ten made-up hospitals and four decoys.
+# (deaths, stays) per month, May to October 2025, made up for the test. From September to October the deaths of
+# Rowan rise by 8, of Aspen and Cedar by 6, of Maple by 4 and of Holly by 3; those of Birch and Larch fall by 7,
+# of Willow by 5, of Hazel by 4 and of Juniper by 3. The last four don't belong in the report.
 MOVERS = {
-    "H08": [(1, 16), (0, 10), (2, 15), (2, 12), (2, 22), (7, 14)],
-    "H09": [(4, 55), (5, 58), (5, 64), (11, 88), (7, 84), (11, 75)],
-    "H02": [(5, 104), (9, 112), (2, 118), (5, 89), (3, 121), (6, 104)],
-    "H07": [(1, 9), (1, 7), (5, 18), (1, 19), (0, 10), (3, 19)],
-    "H01": [(3, 31), (6, 36), (4, 26), (1, 28), (2, 33), (4, 34)],
-    "H04": [(5, 34), (0, 10), (2, 34), (3, 47), (6, 48), (1, 39)],
-    "H05": [(10, 113), (8, 101), (7, 120), (5, 119), (7, 116), (2, 75)],
-    "H10": [(15, 367), (11, 384), (6, 431), (15, 428), (11, 454), (6, 394)],
-    "H03": [(10, 138), (15, 144), (9, 130), (16, 135), (20, 168), (16, 148)],
-    "H06": [(6, 73), (10, 65), (14, 64), (19, 75), (17, 79), (13, 53)],
-    "Small CHILD Unit": [(1, 10)] * 5 + [(10, 10)],
-    "Listed General": [(1, 10)] * 5 + [(10, 10)],
-    "No June": [(1, 10), None, (1, 10), (1, 10), (1, 10), (10, 10)],
-    "Plus One": [(1, 10)] * 5 + [(2, 10)],
+    "Rowan": [(2, 40), (1, 44), (3, 50), (2, 40), (4, 50), (12, 48)],
+    "Cedar": [(0, 20), (1, 20), (2, 25), (0, 18), (1, 25), (7, 35)],
+    "Aspen": [(5, 100), (3, 90), (4, 80), (6, 100), (2, 80), (8, 100)],
+    "Maple": [(1, 10), (1, 10), (0, 12), (2, 16), (3, 30), (7, 35)],
+    "Holly": [(9, 90), (7, 70), (8, 80), (6, 60), (5, 50), (8, 40)],
+    "Larch": [(10, 100), (11, 110), (12, 120), (13, 130), (14, 140), (7, 140)],
+    "Birch": [(4, 50), (6, 60), (5, 50), (7, 70), (9, 60), (2, 40)],
+    "Willow": [(2, 20), (3, 30), (4, 40), (5, 50), (6, 40), (1, 50)],
+    "Hazel": [(1, 50), (2, 50), (1, 50), (3, 50), (5, 100), (1, 10)],
+    "Juniper": [(3, 30), (2, 20), (1, 10), (2, 20), (4, 50), (1, 25)],
+    "Oak CHILDREN's Wing": [(0, 30)] * 5 + [(11, 30)],
+    "Listed Elm": [(2, 30)] * 5 + [(15, 30)],
+    "Poplar without June": [(1, 20), None, (1, 20), (1, 20), (1, 20), (10, 20)],
+    "Pine plus one": [(3, 30)] * 5 + [(4, 30)],
 }
 
 
@@ -71,26 +73,26 @@ MOVERS = {
 def movers_tables(spark):
     spec = {h: {(2025, 5 + i): (c[1], c[0]) for i, c in enumerate(cells) if c} for h, cells in MOVERS.items()}
     monthly = monthly_df(spark, spec)
-    excl = spark.createDataFrame([("Listed General", "made up", None), ("Listed General", "made up", None)], schemas.EXCLUSIONS)
+    excl = spark.createDataFrame([("Listed Elm", "made up", None), ("Listed Elm", "made up", None)], schemas.EXCLUSIONS)
     return monthly, excl
 
 
 def test_movers_report_places(movers_tables):
     monthly, excl = movers_tables
     got = {(r["direction"], r["rank"]): r for r in movers.movers_report(monthly, excl).collect()}
-    assert [got[("worsened", i)]["hospital_name"] for i in range(1, 6)] == ["H08", "H09", "H02", "H07", "H01"]
-    assert [got[("improved", i)]["hospital_name"] for i in range(1, 6)] == ["H04", "H05", "H10", "H03", "H06"]
-    assert got[("worsened", 1)]["rate_difference"] == pytest.approx(40.91, abs=0.01)
-    assert got[("improved", 5)]["rate_difference"] == pytest.approx(3.01, abs=0.01)
-    assert got[("worsened", 1)]["monthly_deaths"] == {5: 1, 6: 0, 7: 2, 8: 2, 9: 2, 10: 7}
+    assert [got[("worsened", i)]["hospital_name"] for i in range(1, 6)] == ["Rowan", "Aspen", "Cedar", "Maple", "Holly"]
+    assert [got[("improved", i)]["hospital_name"] for i in range(1, 6)] == ["Birch", "Larch", "Willow", "Hazel", "Juniper"]
+    assert got[("worsened", 1)]["rate_difference"] == pytest.approx(17.0)
+    assert got[("improved", 5)]["rate_difference"] == pytest.approx(-4.0)
+    assert got[("worsened", 1)]["monthly_deaths"] == {5: 2, 6: 1, 7: 3, 8: 2, 9: 4, 10: 12}
 
 
 def test_two_month_movers_include_incomplete_hospitals(movers_tables):
     monthly, excl = movers_tables
     top = {r["hospital_name"] for r in movers.top_movers(monthly, excl).collect()}
-    assert "No June" in top and "Listed General" not in top and "Small CHILD Unit" not in top and "Plus One" not in top
+    assert "Poplar without June" in top and "Listed Elm" not in top and "Oak CHILDREN's Wing" not in top and "Pine plus one" not in top
     marks = {r["hospital_name"]: r["reason"] for r in movers.hospital_exclusion(monthly, excl).collect()}
-    assert marks["Listed General"] == "list" and marks["Small CHILD Unit"] == "child" and marks["H01"] is None
+    assert marks["Listed Elm"] == "list" and marks["Oak CHILDREN's Wing"] == "child" and marks["Maple"] is None
 
 
 def test_change_summary_counts_before_the_cut(movers_tables):
@@ -117,14 +119,14 @@ def test_positions_are_global_and_consecutive(spark, movers_tables):
 
 def test_series_and_reads_take_a_hospital_and_a_month_range(spark, movers_tables):
     monthly, _ = movers_tables
-    rows = sorted(limits.hospital_series(monthly, "H08", "2025-06-15", "2025-08-02").collect(), key=lambda r: r["month"])
+    rows = sorted(limits.hospital_series(monthly, "Rowan", "2025-06-15", "2025-08-02").collect(), key=lambda r: r["month"])
     assert [(r["month"], r["month_name"], r["label"]) for r in rows] == [
         (6, "June", "June 2025"),
         (7, "July", "July 2025"),
         (8, "August", "August 2025"),
     ]
     assert {r["threshold_3sd"] for r in rows} == {rows[0]["threshold_3sd"]}
-    read = summaries.monthly_read(monthly, "H01", "2025-09-30", None).collect()
+    read = summaries.monthly_read(monthly, "Maple", "2025-09-30", None).collect()
     assert sorted((r["seq"], r["month"]) for r in read) == [(1, 9), (2, 10)]
     pooled = limits.range_statistics(monthly, "", "2025-05-01", "2025-05-31").collect()[0]
     assert pooled["n_months"] == len(MOVERS)

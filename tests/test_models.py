@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from fixtures import MODEL_FIRES, MODEL_HOSPITALS, expected_stays, monthly_df, months_of, shift_months, stay, stays_df, ts
 
-from wardstat.operators import alerts
+from wardstat.operators import alerts, messages
 
 AS_OF = dt.date(2025, 11, 15)
 
@@ -64,25 +64,24 @@ def test_gate_keeps_a_subset_and_reranks(inputs):
     assert [(r["hospital_name"], r["rank"]) for r in m10] == [("spike", 1), ("no_prev", 2)]
 
 
-@pytest.mark.parametrize(
-    "current, previous, dropped",
-    [
-        (2, 0, True), (2, 1, True), (2, 2, True), (2, 13, True), (2, 4, True), (1, 0, True), (3, 1, True),
-        (5, 2, False), (3, 0, False), (4, 1, False), (1, None, False),
-    ],
-)
-def test_death_increase_gate_cases(spark, current, previous, dropped):
-    # Two hospitals whose current month always fires model 1 (deaths above an old 0-death baseline).
-    spec = {"h": months_of(2025, {1: 0, 11: current})}
-    if previous is not None:
-        spec["h"][(2025, 10)] = (100, previous)
-        spec["h"][(2025, 1)] = (100, 0)
-    monthly = monthly_df(spark, spec)
-    stays = expected_stays(spark, {"h": 0.1})
-    plain = alerts.evaluate_models(monthly, stays, AS_OF, ["model1"]).count()
-    gated = alerts.evaluate_models(monthly, stays, AS_OF, ["model1"], gated=True).count()
-    if plain:
-        assert gated == (0 if dropped else 1)
+# Made-up deaths of this month and the one before: the gate asks for an increase of more than two.
+GATE_CASES = {(2, 0): True, (3, 1): True, (2, 13): True, (3, 0): False, (5, 2): False, (0, 0): True, (41, 40): True, (42, 40): True, (43, 40): False}
+
+
+def test_gate_audit_tells_which_increases_are_too_small(spark):
+    monthly = monthly_df(spark, {f"{c} after {p}": months_of(2025, {10: p, 11: c}) for c, p in GATE_CASES} | {"new": months_of(2025, {11: 9})})
+    got = {(r["current_deaths"], r["previous_deaths"]): (r["increase"], r["excluded"]) for r in messages.gate_audit(monthly, AS_OF).collect()}
+    assert got == {(c, p): (c - p, dropped) for (c, p), dropped in GATE_CASES.items()}
+
+
+def test_the_gate_drops_alerts_with_small_increases(spark):
+    # The deaths of all hospitals are above a baseline of 0 to 40 deaths, so model 9 fires for each: only the rate of October is low.
+    rising = {(c, p): dropped for (c, p), dropped in GATE_CASES.items() if c > p}
+    monthly = monthly_df(spark, {f"{c} after {p}": {(2025, 10): (1000, p), (2025, 11): (100, c)} for c, p in rising})
+    stays = expected_stays(spark, {"none": 0.1})
+    fired = {r["hospital_name"] for r in alerts.evaluate_models(monthly, stays, AS_OF, ["model9"]).collect()}
+    kept = {r["hospital_name"] for r in alerts.evaluate_models(monthly, stays, AS_OF, ["model9"], gated=True).collect()}
+    assert len(fired) == len(rising) and kept == {f"{c} after {p}" for (c, p), dropped in rising.items() if not dropped}
 
 
 def test_live_month_when_no_hospital_has_it(spark):
@@ -135,3 +134,14 @@ def test_backtest_equals_one_evaluation_per_month(spark):
         for r in alerts.model_alerts(visible, stays, "model10", last).collect():
             want.add((r["current_period"], r["hospital_name"], r["rank"], r["threshold"]))
     assert got == want and got
+
+
+def test_a_replay_reads_stays_only_from_unstored_months(spark, monkeypatch):
+    monthly = monthly_df(spark, {"h": months_of(2025, {m: m for m in range(1, 11)})})
+    stays = stays_df(spark, [stay("h", ts("2025-04-03T10:00"), None)])
+    asked, cohort = [], alerts.live_cohort
+    monkeypatch.setattr(alerts, "live_cohort", lambda rows, first, last: asked.append(last - first + 1) or cohort(rows, first, last))
+    alerts.backtest(monthly, stays)
+    assert asked == []
+    alerts.backtest(monthly.filter("month NOT IN (4, 6)"), stays)
+    assert asked == [3]

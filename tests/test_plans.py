@@ -55,3 +55,19 @@ def test_models_share_one_pass_over_the_monthly_table(spark, sf001):
     # feeds both baseline windows and the per-hospital aggregate.
     assert tree.count("Scan parquet") == 2
     assert tree.count("Exchange") - tree.count("BroadcastExchange") <= 2
+
+
+def test_only_small_tables_are_broadcast(spark):
+    from wardstat.functions.ordering import bounded_broadcast
+
+    rows = spark.createDataFrame([("x" * 100, i) for i in range(10)], "name string, n int")
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(bounded_broadcast(rows, max_bytes=2000)) and not hinted(bounded_broadcast(rows, max_bytes=1000))
+
+
+def test_a_moved_start_is_logged(caplog):
+    from wardstat.operators.census import capped_range
+
+    capped_range("2025-10-01", "2025-11-19")
+    assert not caplog.records
+    assert str(capped_range("2024-10-01", "2025-11-19")[0]) == "2025-05-23" in caplog.text

@@ -4,10 +4,11 @@ import pytest
 from compare import assert_same, duck
 
 from wardstat.jobs import refresh as refresh_sql
-from wardstat.operators import alert_sql, census, limits, messages, movers, mortality, summaries
+from wardstat.operators import alert_sql, audits, census, episodes, expectation, limits, messages, movers, mortality, summaries
 from wardstat.plans import alerts as A
 from wardstat.plans import jobs as J
 from wardstat.plans import reports as R
+from wardstat.plans import streams
 from wardstat.sources import ingest
 
 CASES = {
@@ -62,6 +63,16 @@ CASES = {
     "backfill_history": (J.backfill_history, mortality.MONTHLY_MORTALITY_SQL),
     "bed_days_refresh": (J.bed_days_refresh, census.BED_DAYS_SQL),
     "stays_ingest": (J.stays_ingest, ingest.STAYS_INGEST_SQL),
+    "month_sync": (J.month_sync, refresh_sql.MONTH_SYNC_SQL),
+    "stays_publish": (J.stays_publish, episodes.DISTINCT_SOUND_STAYS_SQL),
+    "incremental_refresh": (streams.incremental_refresh, streams.INCREMENTAL_REFRESH_SQL),
+    "incremental_monthly": (streams.incremental_monthly, streams.INCREMENTAL_MONTHLY_SQL),
+    "mortality_cusum": (R.mortality_cusum, expectation.MORTALITY_CUSUM_SQL),
+    "icu_episodes": (R.icu_episodes, episodes.ICU_EPISODES_SQL),
+    "peer_funnel": (R.peer_funnel, expectation.PEER_FUNNEL_SQL),
+    "hospital_name_audit": (R.hospital_name_audit, audits.HOSPITAL_NAME_AUDIT_SQL),
+    "hospital_bed_days": (R.hospital_bed_days, census.HOSPITAL_BED_DAYS_SQL),
+    "monthly_rollup_check": (R.monthly_rollup_check, audits.MONTHLY_ROLLUP_CHECK_SQL),
     "stay_problems": (J.stay_problems, ingest.STAY_PROBLEMS_SQL),
 }
 
@@ -79,3 +90,20 @@ def test_matches_reference_sql(spark, tables, name):
     path, con = tables
     plan, sql = CASES[name]
     assert_same(plan(spark, path), con, sql) >= 0
+
+
+def test_alerts_match_where_many_fire(spark, data_root):
+    import os
+
+    path = os.path.join(data_root, "sf0.1")
+    assert assert_same(A.model_results(spark, path), duck(path), alert_sql.MODEL_RESULTS_SQL) > 0
+
+
+def test_preview_rows_are_rows_of_the_table(spark, tables):
+    from collections import Counter
+
+    path, con = tables
+    columns = "patient_id, cpmrn, encounters, hospital_name, icu_discharge_disposition"
+    rows = Counter(con.sql(f"SELECT {columns} FROM icu_stays").fetchall())
+    got = Counter(tuple(r) for r in R.stays_preview(spark, path).select(*columns.split(", ")).collect())
+    assert got <= rows and sum(got.values()) == min(1000, sum(rows.values()))

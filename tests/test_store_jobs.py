@@ -1,12 +1,13 @@
 import datetime as dt
 import json
+import logging
 import os
 import tempfile
 
 import pytest
 from fixtures import T0, stay, stays_df, ts
 
-from wardstat.jobs import alerting, refresh
+from wardstat.jobs import alerting, publishing, refresh
 from wardstat.operators import mortality
 from wardstat.sources import schemas
 from wardstat.sources.store import Store
@@ -70,6 +71,56 @@ def test_daily_rollup_is_unrounded_and_only_for_known_hospitals(spark):
     assert got[0]["mortality_rate"] == pytest.approx(100 / 3)
 
 
+def test_month_sync_counts_new_and_updated_keys_of_the_month_of_as_of(spark, caplog):
+    store = new_store(spark)
+    store.monthly.load(spark.createDataFrame([("A", 2025, 11, 10, 1, 10.0, T0)], schemas.MONTHLY))
+    # Made-up stays admitted in November.
+    stays = stays_df(spark, [stay(h, ts("2025-11-02T00:00"), None, None, None, h) for h in "ABC"])
+    with caplog.at_level(logging.INFO, "wardstat"):
+        out = refresh.month_sync(store, stays, as_of="2025-11-19")
+    assert table(out, "hospital_name", "month", "change") == [("A", 11, "updated"), ("B", 11, "new"), ("C", 11, "new")]
+    assert "2025-11: 2 new and 1 updated keys" in caplog.text
+
+
+def test_bed_days_replace_stored_days_in_one_file_a_month(spark):
+    store = new_store(spark)
+    stored = [("A", dt.date(2025, 11, 3), 9, T0), ("A", dt.date(2025, 9, 1), 4, T0), ("B", dt.date(2025, 11, 3), 2, T0)]
+    store.bed_days.load(spark.createDataFrame(stored, schemas.BED_DAYS))
+    # Made-up stays: two on the same days count once.
+    stays = stays_df(spark, [stay("A", ts("2025-11-02T05:00"), ts("2025-11-03T08:00"), "Home", None, p) for p in "pq"]).repartition(4)
+    got = table(refresh.bed_days_upsert(store, stays, as_of="2025-11-19"), "hospital_name", "date", "total_pbd")
+    assert got == [("A", dt.date(2025, 9, 1), 4), ("A", dt.date(2025, 11, 2), 1), ("A", dt.date(2025, 11, 3), 1), ("B", dt.date(2025, 11, 3), 2)]
+    files = [f for _, _, names in os.walk(store.bed_days.path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 2
+
+
+def test_published_and_quarantined_stays_make_up_all_rows(spark):
+    # Made-up stays: one in two copies, one unsound.
+    rows = [stay("A", ts("2025-11-02T05:00"), None, None, 0.1, "p", ts(f"2025-11-0{d}T00:00")) for d in (3, 5)]
+    stays = stays_df(spark, rows + [stay(None, ts("2025-11-02T05:00"), None, None, 0.1, "q")])
+    folder = tempfile.mkdtemp(prefix="run-publish-")
+    for _ in range(2):
+        got = publishing.publish_stays(stays, folder).collect()
+        assert [(r["patient_id"], r["n_rows"], r["last_loaded_at"]) for r in got] == [("p", 2, ts("2025-11-05T00:00"))]
+        assert [r["problem"] for r in spark.read.parquet(f"{folder}/quarantine").collect()] == ["no_hospital"]
+
+
+def test_dashboard_records(spark):
+    from fixtures import MODEL_HOSPITALS, expected_stays, monthly_df
+
+    monthly = monthly_df(spark, {h: m for h, (_, m) in MODEL_HOSPITALS.items()})
+    stays = expected_stays(spark, {h: e for h, (e, _) in MODEL_HOSPITALS.items()})
+    stays = stays.union(stays_df(spark, [stay(None, ts("2025-11-02T05:00"), ts("2025-11-03T08:00"), "Home", None, "made up")]))
+    path = os.path.join(tempfile.mkdtemp(prefix="run-dashboard-"), "records.json")
+    got = {(r["resource"], r["name"]): json.loads(r["json"]) for r in publishing.dashboard_export(monthly, stays, path, as_of="2025-11-15").collect()}
+    assert [r["hospital_name"] for r in got["alerts", "model10"]["results"]] == ["small_n", "spike", "no_prev", "single"]
+    assert {n for kind, n in got if kind == "alerts"} == {f"model{i}" for i in range(1, 14)}
+    assert [m["month_name"] for m in got["raw_data", "tie"]] == ["August", "September", "October", "November"]
+    assert [d["date"] for d in got["bed_days", None]["daily_pbd"]] == ["2025-11-02", "2025-11-03"]
+    quiet = publishing.dashboard_export(monthly.filter("hospital_name = 'flat'"), stays, path + "-quiet", as_of="2025-11-15")
+    assert all(json.loads(r["json"])["results"] == [] for r in quiet.filter("resource = 'alerts'").collect())
+
+
 def test_month_end_days():
     from wardstat.functions.calendar import is_month_end
 
@@ -117,6 +168,20 @@ def test_outbox_digest_and_all_clear(spark):
     assert run[0]["deaths"] == 11 and run[0]["mortality_rate"] == pytest.approx(5.5)
 
 
+@pytest.mark.parametrize("model, value", [("model1", "5 deaths above 2.00 deaths"), ("model5", "SMR 0.50 above 0.20"), ("model10", "mortality rate 5.00% above 2.00%")])
+def test_messages_name_the_metric_and_show_months_without_a_rate(spark, model, value):
+    # Made-up months: September has no rate.
+    rows = [("A", 2025, m, 100, d, r, T0) for m, d, r in [(8, 2, 2.0), (9, 1, None), (10, 1, 1.0), (11, 5, 5.0)]]
+    monthly = spark.createDataFrame(rows, schemas.MONTHLY)
+    stays = stays_df(spark, [stay("A", ts("2024-01-01T00:00"), ts("2024-01-02T00:00"), None, 0.1)])
+    outbox = os.path.join(tempfile.mkdtemp(prefix="run-outbox-"), "outbox")
+    run = {r["rank"]: r["message"] for r in alerting.alert_run(monthly, stays, outbox, model, "2025-11-15").collect()}
+    assert value in run[1]
+    digest = {r["rank"]: r["text"] for r in alerting.alert_digest(monthly, stays, outbox + "-digest", model, "2025-11-15").collect()}
+    months = "2025-06 0.00%, 2025-07 0.00%, 2025-08 2.00%, 2025-09 no rate, 2025-10 1.00%, 2025-11 5.00%"
+    assert months in digest[1]
+
+
 def test_csv_export_quotes_fields(spark):
     # A made-up hospital name with a comma and quotes.
     name = 'St. "Quoted", North'
@@ -129,7 +194,8 @@ def test_csv_export_quotes_fields(spark):
     assert fields[0]["hospital"] == '"St. ""Quoted"", North"'
     assert fields[0]["mortality_rate"] == "5.00" and fields[0]["month1"] == "0.00"
     lines = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-")).splitlines()
-    assert lines[0].startswith("Hospital,Current Period,Deaths") and lines[1].startswith('"St. ""Quoted"", North",2025-11,5,')
+    assert lines[0] == "hospital,current_period,deaths,mortality_rate,value,threshold,status,month1,month2,month3,month4,month5,month6"
+    assert lines[1] == ",".join(fields[0][c] for c in lines[0].split(",")) and lines[1].startswith('"St. ""Quoted"", North",2025-11,5,')
 
 
 def test_results_json_parses(spark):

@@ -36,6 +36,18 @@ def _land(spark, folder, rows, name):
     stays_df(spark, rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
+def test_batches_of_any_size_give_the_same_tables(spark):
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    for i, rows in enumerate(BATCHES):
+        _land(spark, os.path.join(root, "landing"), rows, f"b{i}")
+    tables = []
+    for size in (1, 10):
+        store = Store(spark, os.path.join(root, f"store{size}"))
+        run_incremental(spark, os.path.join(root, "landing"), store, os.path.join(root, f"checkpoint{size}"), files_per_batch=size)
+        tables.append([_rows(t.read().drop("created_at"), *t.key, "total_patients", "deaths") for t in (store.daily, store.monthly)])
+    assert tables[0] == tables[1] and all(tables[0])
+
+
 def test_stream_equals_batch_and_survives_restart(spark):
     root = tempfile.mkdtemp(prefix="run-stream-")
     landing = os.path.join(root, "landing")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def rank_within(
     return ranked.withColumn(name, (F.col("_seq") - F.col("_first") + F.lit(1)).cast("int")).drop("_seq", "_first")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Broadcast ``df`` when a measurement proves it small; otherwise leave the join to a shuffle.
+
+    One aggregate adds up the text of all columns and 16 bytes for each value.
+    """
+    texts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(16) for c in df.columns]
+    size = df.agg(F.sum(reduce(lambda a, b: a + b, texts).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

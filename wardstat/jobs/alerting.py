@@ -44,16 +44,11 @@ def alert_run(monthly: DataFrame, stays: DataFrame, outbox: str, model_id: str =
 
 
 def alerts_csv(monthly: DataFrame, stays: DataFrame, path: str, model_id: str = "model10", as_of=None) -> DataFrame:
-    """Write one model's alerts as a CSV file with a header line; returns the fields written.
-
-    The file holds one model's alerts (at most one line per hospital) and is
-    written as a single ordered file for people to open.
-    """
-    fields = messages.csv_rows(alerts.model_alerts(monthly, stays, model_id, as_of), model_id)
-    fields = refresh._fixed(fields)
-    lines = messages.csv_lines(fields)
-    lines.orderBy("rank").coalesce(1).select("value").write.mode("overwrite").text(path)
-    return fields
+    """Write one model's alerts as CSV files in rank order, each with a header line; returns the fields written."""
+    values = refresh._fixed(messages.csv_values(alerts.model_alerts(monthly, stays, model_id, as_of), model_id))
+    options = {"header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    values.orderBy("rank").drop("rank").write.mode("overwrite").options(**options).csv(path)
+    return messages.csv_rows(values)
 
 
 def results_json(monthly: DataFrame, path: str, start="2024-11-19", end="2025-11-19") -> DataFrame:

@@ -90,13 +90,15 @@ def sync_diff(stays: DataFrame, monthly: DataFrame, year: int = 2025, month: int
     )
 
 
-def month_sync(store: Store, stays: DataFrame, year: int, month: int, overwrite: bool = False, as_of=None) -> DataFrame:
-    """Aggregate one month's cohort and merge it into the monthly table.
+def month_sync(store: Store, stays: DataFrame, year: int | None = None, month: int | None = None, overwrite: bool = True, as_of=None) -> DataFrame:
+    """Aggregate one month's cohort (by default the month of ``as_of``) and merge it into the monthly table.
 
-    A month that already has stored rows is skipped unless ``overwrite``.
+    Without ``overwrite``, a month that already has stored rows is skipped.
     Returns the merged rows, each labelled 'new' or 'updated' against the
     table as it was before the write. Control limits are not refreshed.
     """
+    day = cal.as_date(as_of, DEFAULT_AS_OF)
+    year, month = year or day.year, month or day.month
     empty = store.spark.createDataFrame(
         [],
         "hospital_name string, year int, month int, total_patients bigint, deaths bigint, mortality_rate double, change string",
@@ -117,7 +119,9 @@ def month_sync(store: Store, stays: DataFrame, year: int, month: int, overwrite:
             "change",
         )
     )
+    changes = {r["change"]: r["count"] for r in labelled.groupBy("change").count().collect()}
     _report("monthly", store.monthly.upsert(labelled.drop("change"), fixed=True))
+    log.info("%04d-%02d: %d new and %d updated keys", year, month, changes.get("new", 0), changes.get("updated", 0))
     return labelled
 
 
@@ -168,6 +172,21 @@ SELECT i.hospital_name, i.total_patients, i.deaths,
 FROM incoming i LEFT JOIN monthly_cache m ON m.hospital_name = i.hospital_name AND m.year = 2025 AND m.month = 10
 """
 
+MONTH_SYNC_SQL = """
+WITH incoming AS (
+  SELECT hospital_name, CAST(count(*) AS BIGINT) AS total_patients,
+         CAST(count(*) FILTER (WHERE coalesce(contains(lower(icu_discharge_disposition), 'death'), false)) AS BIGINT) AS deaths
+  FROM icu_stays
+  WHERE hospital_name IS NOT NULL
+    AND timezone('UTC', icu_admit_date) >= TIMESTAMP '2025-11-01'
+    AND timezone('UTC', icu_admit_date) < TIMESTAMP '2025-12-01'
+  GROUP BY hospital_name)
+SELECT i.hospital_name, 2025 AS year, 11 AS month, i.total_patients, i.deaths,
+       round_even(CAST(i.deaths AS DOUBLE) / i.total_patients * 100 * 100, 0) / 100 AS mortality_rate,
+       CASE WHEN m.hospital_name IS NULL THEN 'new' ELSE 'updated' END AS change
+FROM incoming i LEFT JOIN monthly_cache m ON m.hospital_name = i.hospital_name AND m.year = 2025 AND m.month = 11
+"""
+
 DAILY_REFRESH_SQL = """
 WITH fresh AS (
   SELECT hospital_name, CAST(count(*) AS BIGINT) AS n,

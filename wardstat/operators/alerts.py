@@ -413,7 +413,7 @@ def backtest(
     month (``explode`` of a bounded month sequence), so each month sees only
     the rows stored up to it; all months are then evaluated in the same single
     plan as one month. The live month is used, per evaluation month, only when
-    no hospital has a stored row for it.
+    no hospital has a stored row for it; without such a month no stays are read for it.
     """
     specs = resolve_models([model])
     first, last = cal.parse_month(start), cal.parse_month(end)
@@ -426,7 +426,10 @@ def backtest(
         .groupBy(F.col("midx").alias("e"))
         .agg(F.lit(True).alias("any_stored"))
     )
-    live = live_cohort(stays, first, last)
+    # At most one row per month replayed. The stays are read only from the first unstored month to the last.
+    unstored = sorted(set(range(first, last + 1)) - {r["e"] for r in any_stored.select("e").collect()})
+    live = live_cohort(stays, unstored[0], unstored[-1]) if unstored else None
+    any_stored = any_stored if unstored else True
     expected = None
     if specs[0].metric == "smr":
         expected = expected_rate(stays).withColumnRenamed("expected_death_percentage", "expected")

@@ -60,7 +60,9 @@ def results_json(monthly: DataFrame, start="2024-11-19", end="2025-11-19") -> Da
 
 
 def _history_text(history: Column) -> Column:
-    return F.array_join(F.transform(history, lambda x: F.concat(fixed2(x["mortality_rate"]), F.lit("%"))), ", ")
+    """Each month with its rate, a missing rate included."""
+    rate = lambda x: F.coalesce(F.concat(fixed2(x["mortality_rate"]), F.lit("%")), F.lit("no rate"))
+    return F.array_join(F.transform(history, lambda x: F.concat(x["period"], F.lit(" "), rate(x))), ", ")
 
 
 def _threshold_text(model_id: str) -> Column:
@@ -68,6 +70,16 @@ def _threshold_text(model_id: str) -> Column:
     return F.concat(fixed2("threshold"), F.lit(unit))
 
 
+def _value_text(model_id: str) -> Column:
+    """The measure that the model compares with its threshold."""
+    metric = BY_ID[model_id].metric
+    if metric == "deaths":
+        return F.concat(F.col("deaths").cast("string"), F.lit(" deaths"))
+    if metric == "smr":
+        return F.concat(F.lit("SMR "), fixed2("smr"))
+    return F.concat(F.lit("mortality rate "), fixed2("mortality_rate"), F.lit("%"))
+
+
 def digest_rows(alerts: DataFrame, model_id: str) -> DataFrame:
     """Outbox rows for one model's (already gated and ranked) alerts.
 
@@ -148,11 +160,13 @@ def run_rows(alerts: DataFrame, model_id: str) -> DataFrame:
         F.lit(n).cast("long").alias("alert_count"),
         F.concat(
             F.col(H),
-            F.lit(": mortality rate "),
-            fixed2("mortality_rate"),
-            F.lit("% above "),
+            F.lit(": "),
+            _value_text(model_id),
+            F.lit(" above "),
             _threshold_text(model_id),
-            F.lit(", deaths "),
+            F.lit("; mortality rate "),
+            fixed2("mortality_rate"),
+            F.lit("%, deaths "),
             F.col("deaths").cast("string"),
         ).alias("message"),
     )
@@ -173,31 +187,14 @@ def run_rows(alerts: DataFrame, model_id: str) -> DataFrame:
     return summary.unionByName(rows)
 
 
-CSV_HEADER = [
-    "Hospital",
-    "Current Period",
-    "Deaths",
-    "Mortality Rate (%)",
-    "Value",
-    "Threshold",
-    "Status",
-    "Month 1 (%)",
-    "Month 2 (%)",
-    "Month 3 (%)",
-    "Month 4 (%)",
-    "Month 5 (%)",
-    "Month 6 (%)",
-]
-
-
 def csv_field(c: Column) -> Column:
     """CSV text of a field: quoted, inner quotes doubled, when it holds a comma, quote or newline."""
     needs = c.contains(",") | c.contains('"') | c.contains("\n")
     return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
 
 
-def csv_rows(alerts: DataFrame, model_id: str) -> DataFrame:
-    """The alerts of one model as CSV fields (text), one row per alert in rank order."""
+def csv_values(alerts: DataFrame, model_id: str) -> DataFrame:
+    """The alerts of one model with their rank and the plain text of each CSV field."""
     spec = BY_ID[model_id]
     if spec.statistic == "trend":
         value = F.concat(
@@ -217,7 +214,7 @@ def csv_rows(alerts: DataFrame, model_id: str) -> DataFrame:
     months = [
         fixed2_ties_up(F.element_at("last_6_months_mortality", i)["mortality_rate"]).alias(f"month{i}") for i in range(1, 7)
     ]
-    fields = alerts.select(
+    return alerts.select(
         F.col("rank").cast("int"),
         F.col(H).alias("hospital"),
         F.col("current_period"),
@@ -228,17 +225,11 @@ def csv_rows(alerts: DataFrame, model_id: str) -> DataFrame:
         F.col("status"),
         *months,
     )
-    return fields.select(
-        "rank", *[F.coalesce(csv_field(F.col(c)), F.lit("")).alias(c) for c in fields.columns if c != "rank"]
-    )
 
 
-def csv_lines(fields: DataFrame) -> DataFrame:
-    """Header line (rank 0) then one line per row of :func:`csv_rows`."""
-    cols = [c for c in fields.columns if c != "rank"]
-    header = fields.sparkSession.range(1).select(F.lit(0).alias("rank"), F.lit(",".join(CSV_HEADER)).alias("value"))
-    lines = fields.select(F.col("rank"), F.concat_ws(",", *[F.col(c) for c in cols]).alias("value"))
-    return header.unionByName(lines)
+def csv_rows(values: DataFrame) -> DataFrame:
+    """The fields of :func:`csv_values` as they stand in a CSV file: quoted where needed, empty for NULL."""
+    return values.select("rank", *[F.coalesce(csv_field(F.col(c)), F.lit("")).alias(c) for c in values.columns if c != "rank"])
 
 
 # Reference SQL (DuckDB) with the default arguments.

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.jobs import alerting, refresh
+from wardstat.jobs import alerting, publishing, refresh
 from wardstat.session import run_dir, use_utc
-from wardstat.sources.ingest import ingest_stays, problem_counts
+from wardstat.sources import ingest
 from wardstat.sources.store import Store
 from wardstat.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, store, _ = _setup(spark, tables_dir, "month-sync", ("monthly",))
-    return refresh.month_sync(store, tables.stays(), 2025, 10, overwrite=False)
+    return refresh.month_sync(store, tables.stays())
 
 
 def sync_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,14 +90,24 @@ def results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerting.results_json(tables.monthly(), f"{run_dir(spark, 'results-json')}/series.json")
 
 
+def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = Tables(use_utc(spark), tables_dir)
+    return publishing.dashboard_export(tables.monthly(), tables.stays(), f"{run_dir(spark, 'dashboard')}/records.json")
+
+
+def stays_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publishing.publish_stays(Tables(use_utc(spark), tables_dir).stays(), run_dir(spark, "stays"))
+
+
 def scheduled_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, store, root = _setup(spark, tables_dir, "cycle", ("monthly", "daily", "limits"))
     return alerting.scheduled_cycle(store, tables.stays(), f"{root}/outbox")
 
 
 def stays_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_stays(use_utc(spark), Tables(spark, tables_dir).path("icu_stays"))
+    return ingest.ingest_stays(use_utc(spark), Tables(spark, tables_dir).path("icu_stays"))
 
 
 def stay_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return problem_counts(stays_ingest(spark, tables_dir))
+    stays = ingest.read_stays(use_utc(spark), Tables(spark, tables_dir).path("icu_stays"))
+    return ingest.problem_counts(ingest.flag_stays(stays))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.ordering import with_position
-from wardstat.operators import alerts, census, limits, messages, movers, mortality, summaries
+from wardstat.operators import alerts, audits, census, episodes, expectation, limits, messages, movers, mortality, summaries
 from wardstat.session import use_utc
 from wardstat.sources.tables import Tables
 
@@ -184,3 +184,34 @@ def bed_days_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.gate_audit(_t(spark, tables_dir).monthly())
+
+
+# Checks and comparisons
+
+
+def hospital_bed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hospital's bed days of the last 180 days, for stays that began by the end of October 2025."""
+    return census.hospital_bed_days(_t(spark, tables_dir).stays(), "Northgate Meridian Medical Center", end="2025-10-31")
+
+
+def monthly_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return audits.monthly_rollup_check(t.monthly(), t.daily())
+
+
+def hospital_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return audits.hospital_name_audit(t.stays(), t.monthly(), t.exclusions())
+
+
+def peer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return expectation.peer_funnel(t.monthly(), t.exclusions())
+
+
+def mortality_cusum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expectation.mortality_cusum(_t(spark, tables_dir).stays())
+
+
+def icu_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return episodes.icu_episodes(_t(spark, tables_dir).stays())

@@ -1,10 +1,4 @@
-"""Arrival files for the streaming refresh.
-
-The stay table is one Parquet file; a file stream needs a folder of files
-arriving over time. These helpers copy the stays into a landing folder as
-several files cut by ``loaded_at`` (the arrival time), so the stream sees
-them as a series of batches, and then run the library's incremental refresh.
-"""
+"""The stay stream over the tables of one folder, drained once into a fresh copy of the stored tables."""
 
 from __future__ import annotations
 
@@ -15,32 +9,23 @@ from wardstat.sources.store import Store
 from wardstat.sources.tables import Tables
 from wardstat.streaming.incremental import run_incremental
 
-N_FILES = 8
-
-
-def landing_copy(spark: SparkSession, tables_dir: str, root: str, n_files: int = N_FILES) -> str:
-    path = f"{root}/landing"
-    stays = Tables(spark, tables_dir).stays()
-    stays.repartitionByRange(n_files, "loaded_at").write.parquet(path)
-    return path
-
 
-def _run(spark: SparkSession, tables_dir: str, name: str, daily: bool, monthly: bool) -> Store:
+def _run(spark: SparkSession, tables_dir: str, name: str, tables: tuple[str, ...]) -> Store:
     use_utc(spark)
     root = run_dir(spark, name)
-    landing = landing_copy(spark, tables_dir, root)
-    store = Store(spark, f"{root}/store").restore(Tables(spark, tables_dir), ("daily", "monthly"))
-    run_incremental(spark, landing, store, f"{root}/stream-checkpoint", daily=daily, monthly=monthly)
+    stored = Tables(spark, tables_dir)
+    store = Store(spark, f"{root}/store").restore(stored, tables)
+    run_incremental(spark, stored.path("icu_stays"), store, f"{root}/stream-checkpoint", daily="daily" in tables)
     return store
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _run(spark, tables_dir, "incremental-refresh", True, True)
+    store = _run(spark, tables_dir, "incremental-refresh", ("daily", "monthly"))
     return store.daily.read().drop("created_at")
 
 
 def incremental_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _run(spark, tables_dir, "incremental-monthly", False, True)
+    store = _run(spark, tables_dir, "incremental-monthly", ("monthly",))
     return store.monthly.read().drop("created_at")
 
 

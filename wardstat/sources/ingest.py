@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import is_death
 from wardstat.sources import schemas
 
+log = logging.getLogger(__name__)
+
 # Problems a stay row can have, in the order they are checked; a row is named
 # after the first that applies.
 PROBLEMS = ("no_hospital", "no_admit", "ends_before_start", "bad_expected")
@@ -23,31 +27,38 @@ def read_stays(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.schema(schemas.STAYS).parquet(*paths)
 
 
-def flag_stays(stays: DataFrame) -> DataFrame:
-    """Add is_death, is_open and the first problem of each row (NULL for a sound row).
-
-    Every row is kept, unsound ones included; text is passed through as stored.
-    """
+def stay_problem() -> Column:
+    """The first problem of a stay row; NULL for a sound one."""
     admit, discharge = F.col("icu_admit_date"), F.col("icu_discharge_date")
     e = F.col("expected_death_percentage")
-    problem = (
+    return (
         F.when(F.col("hospital_name").isNull(), "no_hospital")
         .when(admit.isNull(), "no_admit")
         .when(discharge < admit, "ends_before_start")
         .when((e < 0) | (e > 1), "bad_expected")
     )
+
+
+def flag_stays(stays: DataFrame) -> DataFrame:
+    """Add is_death, is_open and the first problem of each row (NULL for a sound row).
+
+    Every row is kept, unsound ones included; text is passed through as stored.
+    """
     cols = [f.name for f in schemas.STAYS.fields if f.name != "loaded_at"]
     return stays.select(
         *cols,
         is_death("icu_discharge_disposition").alias("is_death"),
-        discharge.isNull().alias("is_open"),
-        problem.alias("problem"),
+        F.col("icu_discharge_date").isNull().alias("is_open"),
+        stay_problem().alias("problem"),
     )
 
 
 def ingest_stays(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed and flagged stay rows from raw files."""
-    return flag_stays(read_stays(spark, paths))
+    """Typed and flagged stay rows from raw files. The number of rows per problem goes to the log."""
+    rows = flag_stays(read_stays(spark, paths))
+    for r in problem_counts(rows).orderBy("problem").collect():  # five rows at most
+        log.info("%s: %d stay rows", r["problem"] or "sound", r["n_rows"])
+    return rows
 
 
 def problem_counts(flagged: DataFrame) -> DataFrame:

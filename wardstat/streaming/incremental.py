@@ -1,19 +1,18 @@
 """Keep the daily and monthly mortality tables current from arriving stay files.
 
-Stay files land in a folder (the stay table) and are read as a stream.
-Rows carry no stay key and a stay changes when it is discharged, so running
-sums would double count re-sent rows. Each micro-batch is therefore used only
-to find the keys it touches, (hospital, discharge day) and (hospital,
-discharge month); those keys are recomputed from every row that has landed
-so far and upserted. A recomputed key is never incremented, so replaying a
-batch after a failure, or cutting the stream into batches of other sizes,
-gives the same tables as a batch recompute. The stream's checkpoint records
-which files were processed, so a restart neither skips nor repeats a file.
+The stay table is read as a stream of files, where it lies. Rows carry no
+stay key and a stay changes when it is discharged, so running sums would double
+count re-sent rows. Each micro-batch is therefore used only to find the keys it
+touches, (hospital, discharge day) and (hospital, discharge month); those keys
+are recomputed from every row that has landed so far and upserted. A recomputed
+key is never incremented, so replaying a batch after a failure, or cutting the
+stream into batches of other sizes, gives the same tables as a batch recompute.
+The stream's checkpoint records which files were processed, so a restart
+neither skips nor repeats a file.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark import StorageLevel
@@ -24,73 +23,50 @@ from wardstat.functions import calendar as cal
 from wardstat.functions.columns import is_death, rate_2dp
 from wardstat.operators.mortality import DISCHARGE, DISPOSITION
 from wardstat.sources import schemas
-from wardstat.sources.store import Store
+from wardstat.sources.store import Store, is_file
 
 log = logging.getLogger(__name__)
 H = "hospital_name"
-MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _measures(rows: DataFrame, keys: list) -> DataFrame:
-    out = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_patients"),
-        F.count_if(is_death(DISPOSITION)).alias("deaths"),
-    )
-    return out.withColumn("mortality_rate", rate_2dp("deaths", "total_patients"))
-
-
-def touched_rows(stays: DataFrame, months: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Stay rows discharged in a touched (hospital, year, month).
+def day_totals(stays: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stays and deaths of each discharge day in the hospital months that ``touched`` (hospital_name, date) falls into.
 
-    ``first`` and ``last`` bound the touched days: the range filter prunes the
-    scan, then a semi join keeps exactly the touched hospital months.
+    ``is_touched`` marks the days of ``touched`` itself. The stays are summed up
+    per day before any join, so only one row per hospital and day is shuffled.
     """
-    first = first.replace(day=1)
-    last = cal.idx_last_day(cal.idx_of(last))
-    rows = stays.filter(cal.ts_in_days(DISCHARGE, first, last)).select(
-        H, DISCHARGE, DISPOSITION, F.year(DISCHARGE).alias("year"), F.month(DISCHARGE).alias("month")
+    bounds = touched.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    first, last = bounds["first"].replace(day=1), cal.idx_last_day(cal.idx_of(bounds["last"]))
+    days = (
+        stays.filter(cal.ts_in_days(DISCHARGE, first, last) & F.col(H).isNotNull())
+        .groupBy(H, F.to_date(DISCHARGE).alias("date"))
+        .agg(F.count(F.lit(1)).alias("total_patients"), F.count_if(is_death(DISPOSITION)).alias("deaths"))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
     )
-    return rows.join(months, [H, "year", "month"], "left_semi")
-
-
-def recompute_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily measures of the touched (hospital, date) keys from the rows of their months."""
-    dated = rows.withColumn("date", F.to_date(DISCHARGE)).join(days, [H, "date"], "left_semi")
-    return _measures(dated, [H, "date"]).select(H, "date", "total_patients", "deaths", "mortality_rate")
+    months = touched.select(H, F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    marked = touched.select(H, "date", F.lit(True).alias("is_touched"))
+    return days.join(months, [H, "year", "month"], "left_semi").join(marked, [H, "date"], "left")
 
 
-def recompute_months(rows: DataFrame) -> DataFrame:
-    """Monthly measures of the touched (hospital, year, month) keys."""
-    return _measures(rows, [H, "year", "month"])
-
-
-def refresh_batch(spark: SparkSession, batch: DataFrame, stays_path: str, store: Store, daily: bool, monthly: bool) -> None:
-    """Recompute and upsert every key that ``batch`` touches, from all landed stays."""
-    keyed = batch.filter(F.col(DISCHARGE).isNotNull() & F.col(H).isNotNull()).select(
-        H, F.to_date(DISCHARGE).alias("date")
-    )
-    days = keyed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+def refresh_batch(batch: DataFrame, stays: DataFrame, store: Store, daily: bool, monthly: bool) -> None:
+    """Recompute and upsert every key that ``batch`` touches, from all landed ``stays``."""
+    dated = batch.filter(F.col(DISCHARGE).isNotNull() & F.col(H).isNotNull())
+    touched = dated.select(H, F.to_date(DISCHARGE).alias("date")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bounds = days.agg(F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("n")).first()
-        if bounds["first"] is None:
+        if touched.isEmpty():
             return
-        months = days.select(H, F.year("date").alias("year"), F.month("date").alias("month")).distinct()
-        if bounds["n"] <= MAX_BROADCAST_KEYS:
-            # The count just taken proves the touched keys small enough to send to every task.
-            days, months = F.broadcast(days), F.broadcast(months)
-        stays = spark.read.schema(schemas.STAYS).option("recursiveFileLookup", "true").parquet(stays_path)
-        # The rows of the touched hospital months serve both recomputes.
-        rows = touched_rows(stays, months, bounds["first"], bounds["last"]).persist(StorageLevel.MEMORY_AND_DISK)
+        days = day_totals(stays, touched).persist(StorageLevel.MEMORY_AND_DISK)  # counts, no stay rows
         try:
-            # The recomputed keys come from the cached rows, so they are cheap to read again.
+            rate = rate_2dp("deaths", "total_patients")
             if daily:
-                store.daily.upsert(recompute_days(rows, days), fixed=True)
+                store.daily.upsert(days.filter("is_touched").withColumn("mortality_rate", rate), fixed=True)
             if monthly:
-                store.monthly.upsert(recompute_months(rows), fixed=True)
+                totals = days.groupBy(H, "year", "month").agg(F.sum("total_patients").alias("total_patients"), F.sum("deaths").alias("deaths"))
+                store.monthly.upsert(totals.withColumn("mortality_rate", rate), fixed=True)
         finally:
-            rows.unpersist()
+            days.unpersist()
     finally:
-        days.unpersist()
+        touched.unpersist()
 
 
 def run_incremental(
@@ -98,26 +74,28 @@ def run_incremental(
     stays_path: str,
     store: Store,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     daily: bool = True,
     monthly: bool = True,
 ) -> None:
-    """Process every stay file landed in ``stays_path`` that the checkpoint has not seen, then stop.
+    """Process every stay file of ``stays_path`` that the checkpoint has not seen, then stop.
 
     Runs with an available-now trigger: a scheduled run drains what has
-    arrived, in batches of ``files_per_batch`` files, and returns. Files may
-    land directly in the folder or in sub-folders (one per delivery).
+    arrived, in batches of up to ``files_per_batch`` files, and returns. Large
+    batches are cheaper, as each one reads the landed stays of its months again.
+    ``stays_path`` is one file, or a folder in which files land directly or in
+    sub-folders (one per delivery).
     """
-    source = (
-        spark.readStream.schema(schemas.STAYS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(stays_path)
-    )
+    options = {"recursiveFileLookup": "true"}
+    folder = stays_path
+    if is_file(spark, stays_path):
+        folder, _, options["pathGlobFilter"] = stays_path.rpartition("/")
+    source = spark.readStream.schema(schemas.STAYS).option("maxFilesPerTrigger", files_per_batch).options(**options).parquet(folder)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         log.info("stay batch %d", epoch_id)
-        refresh_batch(spark, batch, stays_path, store, daily, monthly)
+        landed = spark.read.schema(schemas.STAYS).options(**options).parquet(folder)
+        refresh_batch(batch, landed, store, daily, monthly)
 
     query = (
         source.writeStream.foreachBatch(process)
@@ -128,4 +106,3 @@ def run_incremental(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stay stream failed: {query.exception()}")
-
