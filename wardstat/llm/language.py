@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -36,24 +37,27 @@ class PieceModel:
     languages: list[str]
     pieces: list[str]
     table: np.ndarray
-    index: dict[str, int] = field(init=False, repr=False)
+    finder: ahocorasick.Automaton = field(init=False, repr=False)
     longest: int = field(init=False)
 
     def __post_init__(self):
-        self.index = {p: i for i, p in enumerate(self.pieces)}
         self.longest = max(map(len, self.pieces))
+        self.finder = ahocorasick.Automaton()
+        for i, piece in enumerate(self.pieces):
+            self.finder.add_word(piece, i * self.longest + len(piece) - 1)
+        self.finder.make_automaton()
 
     def lattice(self, words: list[str]) -> np.ndarray:
         """ids[w, i, l]: the piece of l + 1 characters that ends after character i of word w, else the row of zeros."""
         none, unknown = len(self.pieces) + 1, len(self.pieces)
-        most = max(map(len, words))
-        reach = min(self.longest, most)
-        ids = np.full((len(words), most, reach), none, dtype=np.int32)
-        get = self.index.get
-        for w, word in enumerate(words):
-            flat = [(i, n - 1, p) for i in range(len(word)) for n in range(1, min(reach, i + 1) + 1) if (p := get(word[i + 1 - n : i + 1], -1 if n > 1 else unknown)) >= 0]
-            at = np.array(flat)
-            ids[w, at[:, 0], at[:, 1]] = at[:, 2]
+        sizes = np.array([len(w) for w in words])
+        most = int(sizes.max())
+        ids = np.full((len(words), most, min(self.longest, most)), none, dtype=np.int32)
+        ids[:, :, 0][np.arange(most) < sizes[:, None]] = unknown
+        found = np.fromiter(self.finder.iter("\n".join(words)), dtype=[("end", np.int64), ("piece", np.int64)])
+        starts = np.concatenate([[0], np.cumsum(sizes + 1)])
+        word = np.searchsorted(starts, found["end"], side="right") - 1
+        ids[word, found["end"] - starts[word], found["piece"] % self.longest] = found["piece"] // self.longest
         return ids
 
     def log_likelihoods(self, words: list[str]) -> np.ndarray:
