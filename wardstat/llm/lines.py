@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardstat.llm.components import connected_components
-from wardstat.llm.simhash import BITS, by_tile, close_pairs, in_tiles, unite
+from wardstat.llm.decontamination import NORMAL
+from wardstat.llm.marks import is_marked, marks_of
+from wardstat.llm.simhash import BITS, WordHashes, by_tile, close_pairs, in_tiles, unite
 from wardstat.session import shared_dir
 
-WORDS = re.compile(r"[^\W_]+")
+LINE_NORMAL = NORMAL[:10] + b"\n" + NORMAL[11:]  # keeps the ends of lines
 LINES = "id long, doc long, line int, key long, print long, size int"
 
 
@@ -25,19 +26,22 @@ def without_repeated_lines(docs: DataFrame, radius: int = 4, similarity: float =
 
     ``docs`` has doc_id and text; all other columns are kept, and n_lines and
     n_removed are added (columns of these names are replaced). Lines end with a
-    newline and are compared by their words in lower case; lines without a
-    letter or digit stay. Two lines are alike if the SimHashes of their words
+    newline and are compared by their words; lines without any
+    stay. Two lines are alike if the SimHashes of their words
     differ in at most ``radius`` bits and an edit similarity of ``similarity``
-    confirms it; groups connect through others. A NULL text stays NULL, with no
+    confirms it; groups connect through others. Words are compared as ASCII letters in lower
+    case, digits, and all characters beyond ASCII. A NULL text stays NULL, with no
     lines. Rows that repeat both doc_id and text are one document, and keep
     the same lines. A NULL doc_id comes first.
     """
     shared_dir(docs.sparkSession)
     docs = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
     rows = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.col("_doc").alias("doc"), "text")
-    lines = rows.mapInPandas(_lines_of, LINES).select(F.struct("id", "doc", "line").alias("place"), "key", "print", "size").checkpoint()
+    lines = rows.mapInPandas(_lines_of, LINES).checkpoint()
+    lines = lines.withColumn("place", F.struct("id", "doc", "line"))
     distinct = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("key").alias("times"), F.first("print").alias("print"), F.first("size").alias("size")).checkpoint()
     groups = connected_components(_links(docs, distinct, radius, similarity)).withColumnRenamed("node", "key")
+    groups = groups.union(groups.select("component", "component").distinct())  # the smallest node of a component has no row yet
     # One row for each repeated line: its text's hash and the occurrence that its group keeps.
     members = distinct.join(groups, "key", "left").filter("times > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "key"))
     kept = members.groupBy("component").agg(F.min("first").alias("kept"))
@@ -77,71 +81,63 @@ def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float)
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     span = F.floor(F.log("size") / -F.log(F.lit(similarity)))
     keys = [F.xxhash64(F.lit(i), span + n, F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed) for n in (0, 1)]
-    rows = distinct.select(F.col("key").alias("node"), "print", "size", F.explode(F.array(*keys)).alias("bucket"))
+    rows = distinct.select(F.col("key").alias("node"), "print", F.explode(F.array(*keys)).alias("bucket"))
     tiles = in_tiles(rows, 4096).repartition("tile").sortWithinPartitions("tile")
-    near = tiles.mapInPandas(lambda rows: by_tile(rows, lambda t: _having_neighbours(t, radius, similarity)), "node long, tile long").checkpoint()
-    nodes = near.select("node").distinct()
-    wanted = distinct.join(nodes, distinct["key"] == nodes["node"]).groupBy(F.col("first.doc").alias("_doc")).agg(F.collect_list(F.struct("first.line", "key", "print")).alias("lines"))
-    texts = docs.select("_doc", "text").join(wanted, "_doc").select("text", "lines").mapInPandas(_fetch, "node long, print long, line string")
-    texts = texts.groupBy("node").agg(F.first("print").alias("print"), F.first("line").alias("line"))
+    near = tiles.mapInPandas(lambda rows: by_tile(rows, lambda t: _having_neighbours(t, radius)), "node long, print long, tile long").checkpoint()
+    wanted = docs.sparkSession.sparkContext.broadcast(marks_of(near.select("node")))
+    texts = docs.select("text").mapInPandas(lambda rows: _fetch(rows, wanted.value), "node long, line string").groupBy("node").agg(F.first("line").alias("line"))
     full = near.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
     return full.mapInPandas(lambda rows: by_tile(rows, lambda t: _alike(t, radius, similarity)), "a long, b long").distinct()
 
 
-def normalised(line: str) -> str:
-    return " ".join(WORDS.findall(line.lower()))
+def lines_of(text: str | None) -> Iterator[tuple[int, bytes]]:
+    """The number of each line that has words, and its words, with a space between."""
+    for n, line in enumerate((text or "").encode().translate(LINE_NORMAL).split(b"\n")):
+        if plain := b" ".join(line.split()):
+            yield n, plain
 
 
-class WordBits(dict):
-    """The 64 hash bits of each word, as +1 and -1; forgets all words when it has met too many."""
+def simhashes(lines: list[bytes], hashes: WordHashes) -> np.ndarray:
+    """The 64-bit SimHash of the different words of each line, as signed longs.
 
-    def __init__(self):
-        self.table = np.empty((1 << 12, BITS), dtype=np.int8)
-
-    def __missing__(self, word: str) -> int:
-        if len(self) == len(self.table):
-            self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        bits = np.unpackbits(np.array([xxhash.xxh64_intdigest(word)], dtype="<u8").view(np.uint8), bitorder="little")
-        self.table[len(self)] = bits.astype(np.int8) * 2 - 1
-        self[word] = at = len(self)
-        return at
-
-    def simhash(self, lines: list[str]) -> np.ndarray:
-        """The 64-bit SimHash of each line's words, as signed longs."""
-        if len(self) > 1 << 18:
-            self.clear()
-        prints = []
-        for low in range(0, len(lines), 64):
-            words = [line.split() for line in lines[low : low + 64]]
-            ids = np.array([self[w] for line in words for w in line])
-            starts = np.cumsum([0] + [len(w) for w in words[:-1]])
-            sums = np.add.reduceat(self.table[ids], starts, axis=0, dtype=np.int32)
-            prints.append(np.packbits(sums > 0, axis=1, bitorder="little").view("<i8")[:, 0])
-        return np.concatenate(prints) if prints else np.empty(0, dtype="<i8")
+    A word counts once, as the most common ones would else make all long lines of a language alike.
+    """
+    prints = [np.empty(0, dtype="<i8")]
+    for low in range(0, len(lines), 64):
+        words = [set(line.split()) for line in lines[low : low + 64]]
+        sizes = np.array([len(line) for line in words])
+        each = hashes.of([w for line in words for w in line])
+        bits = np.unpackbits(each.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        having = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+        prints.append(np.packbits(2 * having > sizes[:, None], axis=1, bitorder="little").view("<i8")[:, 0])
+    return np.concatenate(prints)
 
 
 def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    bits = WordBits()
+    hashes = WordHashes()
     for rows in batches:
         for low in range(0, len(rows), 500):
             part, owners, places, lines = rows.iloc[low : low + 500], [], [], []
             for doc, text in enumerate(part["text"]):
-                for n, line in enumerate((text or "").split("\n")):
-                    if plain := normalised(line):
-                        owners.append(doc), places.append(n), lines.append(plain)
-            keys = np.array([xxhash.xxh64_intdigest(line) for line in lines], dtype="<u8").view("<i8")
+                for n, line in lines_of(text):
+                    owners.append(doc), places.append(n), lines.append(line)
+            keys = keys_of(lines)
             of = part[["id", "doc"]].to_numpy()[np.array(owners, dtype=int)]
-            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys, "print": bits.simhash(lines), "size": [len(x) for x in lines]})
+            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys, "print": simhashes(lines, hashes), "size": [len(x) for x in lines]})
 
 
-def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The wanted lines of each text."""
+def keys_of(lines: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(line) for line in lines], dtype="<u8").view("<i8")
+
+
+def _fetch(batches: Iterator[pd.DataFrame], marks: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The lines of all texts that have a mark."""
     for rows in batches:
-        found = []
-        for text, wanted in zip(rows["text"], rows["lines"]):
-            lines = text.split("\n")
-            found += [(w["key"], w["print"], normalised(lines[w["line"]])) for w in wanted]
-        yield pd.DataFrame(found, columns=["node", "print", "line"])
+        for low in range(0, len(rows), 500):
+            lines = [line for text in rows["text"].iloc[low : low + 500] for _, line in lines_of(text)]
+            keys = keys_of(lines)
+            chosen = np.flatnonzero(is_marked(keys, marks))
+            yield pd.DataFrame({"node": keys[chosen], "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
 
 
 def _near(tiles: pd.DataFrame, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,12 +145,11 @@ def _near(tiles: pd.DataFrame, radius: int) -> Iterator[tuple[np.ndarray, np.nda
     return close_pairs(tiles["print"].to_numpy().view(np.uint64), np.searchsorted(ids, ids, side="right"), radius)
 
 
-def _having_neighbours(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
-    near, size = np.zeros(len(tiles), dtype=bool), tiles["size"].to_numpy()
+def _having_neighbours(tiles: pd.DataFrame, radius: int) -> pd.DataFrame:
+    near = np.zeros(len(tiles), dtype=bool)
     for a, b in _near(tiles, radius):
-        fit = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
-        near[a[fit]] = near[b[fit]] = True
-    return tiles.loc[near, ["node", "tile"]]
+        near[a] = near[b] = True
+    return tiles[near]
 
 
 def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:

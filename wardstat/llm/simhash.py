@@ -43,6 +43,19 @@ def simhash(text: str | None, shingle: int = 4) -> int:
     return int(np.packbits(2 * having > len(hashes), bitorder="little").view("<i8")[0])
 
 
+class WordHashes(dict):
+    """The XXH64 of each word; forgets all words when it has met very many."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > 1 << 19:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``radius`` bits, directly or through others.
 
@@ -84,9 +97,16 @@ def links(distinct: DataFrame, radius: int = 4, spare: int = 2, tile: int = 4096
 def in_tiles(rows: DataFrame, size: int) -> DataFrame:
     """Replace ``bucket`` by ``tile``, so that rows of a bucket still meet, each two in some tile, but no tile grows with its bucket.
 
-    A bucket of more than ``size`` rows is cut into parts by ``node``, and there is a tile for each pair of parts.
+    A bucket of more than ``size`` rows or so is cut into parts by ``node``, and
+    there is a tile for each pair of parts. A fixed share of the nodes tells how
+    large buckets are; an estimate that is off changes the size of tiles, never who meets.
     """
-    large = rows.groupBy("bucket").count().filter(F.col("count") > size).select("bucket", F.ceil(F.col("count") / size).alias("parts"))
+    shared_dir(rows.sparkSession)
+    share = 32
+    some = rows.filter(F.pmod(F.xxhash64("node", F.lit("size")), F.lit(share)) == 0).groupBy("bucket").count()
+    large = some.filter(F.col("count") * share > size).select("bucket", F.ceil(F.col("count") * share / size).alias("parts")).checkpoint()
+    if large.count() <= 100_000:  # two numbers a row, so less than 2 MB
+        large = F.broadcast(large)
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     return (
         rows.join(large, "bucket", "left")
