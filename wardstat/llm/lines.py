@@ -26,13 +26,14 @@ def without_repeated_lines(docs: DataFrame, radius: int = 4, similarity: float =
 
     ``docs`` has doc_id and text; all other columns are kept, and n_lines and
     n_removed are added (columns of these names are replaced). Lines end with a
-    newline and are compared by their words; lines without any
-    stay. Two lines are alike if the SimHashes of their words
-    differ in at most ``radius`` bits and an edit similarity of ``similarity``
-    confirms it; groups connect through others. Words are compared as ASCII letters in lower
-    case, digits, and all characters beyond ASCII. A NULL text stays NULL, with no
-    lines. Rows that repeat both doc_id and text are one document, and keep
-    the same lines. A NULL doc_id comes first.
+    newline and are compared by their words: ASCII letters in lower case,
+    digits, and all characters beyond ASCII. Lines without words stay. Two lines
+    are alike if the SimHashes of their words differ in at most ``radius`` bits
+    and an edit similarity of ``similarity`` confirms it; groups connect through
+    others.
+
+    A NULL text stays NULL, with no lines. Rows that repeat both doc_id and text
+    are one document, and keep the same lines. A NULL doc_id comes first.
     """
     shared_dir(docs.sparkSession)
     docs = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
@@ -72,9 +73,10 @@ def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float)
     """Links (a, b) between the keys of like lines.
 
     Lines meet in the blocks of bits that their SimHashes share: of ``radius`` +
-    1 blocks, one is free of differences. As like lines have like lengths, a line only meets those of its own
-    range of lengths and the next. First only fingerprints are compared; then
-    the lines that have a neighbour are fetched, to be compared in full.
+    1 blocks, one is free of differences. As like lines have like lengths, a
+    line only meets those of its own range of lengths and the next. First only
+    fingerprints are compared; then the lines that have a neighbour are fetched,
+    to be compared in full.
     """
     edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
     masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
