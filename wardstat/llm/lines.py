@@ -74,16 +74,20 @@ def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float)
 
     Lines meet in the blocks of bits that their SimHashes share: of ``radius`` +
     1 blocks, one is free of differences. As like lines have like lengths, a
-    line only meets those of its own range of lengths and the next. First only
-    fingerprints are compared; then the lines that have a neighbour are fetched,
-    to be compared in full.
+    line only meets those of its own range of lengths, and of the one below if
+    its own length is among the lowest of the range. First only fingerprints are
+    compared; then the lines that have a neighbour are fetched, to be compared
+    in full.
     """
     edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
     masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    span = F.floor(F.log("size") / -F.log(F.lit(similarity)))
-    keys = [F.xxhash64(F.lit(i), span + n, F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed) for n in (0, 1)]
-    rows = distinct.select(F.col("key").alias("node"), "print", F.explode(F.array(*keys)).alias("bucket"))
+    steps = F.log("size") / -F.log(F.lit(similarity))  # like lines are one step apart at most
+    span = F.floor(steps / 4)
+    spans = F.when(steps - 4 * span < 1 + 1e-9, F.array(span, span - 1)).otherwise(F.array(span))
+    blocks = F.array(*[F.struct(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+    rows = distinct.select("key", "print", F.explode(spans).alias("span"), blocks.alias("blocks"))
+    rows = rows.select(F.col("key").alias("node"), "print", F.explode(F.transform("blocks", lambda b: F.xxhash64("span", b))).alias("bucket"))
     tiles = in_tiles(rows, 4096).repartition("tile").sortWithinPartitions("tile")
     near = tiles.mapInPandas(lambda rows: by_tile(rows, lambda t: _having_neighbours(t, radius)), "node long, print long, tile long").checkpoint()
     wanted = docs.sparkSession.sparkContext.broadcast(marks_of(near.select("node")))
@@ -92,21 +96,21 @@ def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float)
     return full.mapInPandas(lambda rows: by_tile(rows, lambda t: _alike(t, radius, similarity)), "a long, b long").distinct()
 
 
-def lines_of(text: str | None) -> Iterator[tuple[int, bytes]]:
-    """The number of each line that has words, and its words, with a space between."""
+def lines_of(text: str | None) -> Iterator[tuple[int, list[bytes]]]:
+    """The number and the words of each line that has any."""
     for n, line in enumerate((text or "").encode().translate(LINE_NORMAL).split(b"\n")):
-        if plain := b" ".join(line.split()):
-            yield n, plain
+        if words := line.split():
+            yield n, words
 
 
-def simhashes(lines: list[bytes], hashes: WordHashes) -> np.ndarray:
+def simhashes(lines: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
     """The 64-bit SimHash of the different words of each line, as signed longs.
 
     A word counts once, as the most common ones would else make all long lines of a language alike.
     """
     prints = [np.empty(0, dtype="<i8")]
     for low in range(0, len(lines), 64):
-        words = [set(line.split()) for line in lines[low : low + 64]]
+        words = [set(line) for line in lines[low : low + 64]]
         sizes = np.array([len(line) for line in words])
         each = hashes.of([w for line in words for w in line])
         bits = np.unpackbits(each.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -123,9 +127,9 @@ def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc, text in enumerate(part["text"]):
                 for n, line in lines_of(text):
                     owners.append(doc), places.append(n), lines.append(line)
-            keys = keys_of(lines)
+            plain = [b" ".join(line) for line in lines]
             of = part[["id", "doc"]].to_numpy()[np.array(owners, dtype=int)]
-            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys, "print": simhashes(lines, hashes), "size": [len(x) for x in lines]})
+            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys_of(plain), "print": simhashes(lines, hashes), "size": [len(x) for x in plain]})
 
 
 def keys_of(lines: list[bytes]) -> np.ndarray:
@@ -136,7 +140,7 @@ def _fetch(batches: Iterator[pd.DataFrame], marks: np.ndarray) -> Iterator[pd.Da
     """The lines of all texts that have a mark."""
     for rows in batches:
         for low in range(0, len(rows), 500):
-            lines = [line for text in rows["text"].iloc[low : low + 500] for _, line in lines_of(text)]
+            lines = [b" ".join(line) for text in rows["text"].iloc[low : low + 500] for _, line in lines_of(text)]
             keys = keys_of(lines)
             chosen = np.flatnonzero(is_marked(keys, marks))
             yield pd.DataFrame({"node": keys[chosen], "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
@@ -157,22 +161,28 @@ def _having_neighbours(tiles: pd.DataFrame, radius: int) -> pd.DataFrame:
 def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
     """Links that connect what is alike in each tile; lines already connected are not compared again."""
     nodes, lines = tiles["node"].to_numpy(), tiles["line"].to_numpy()
+    size = np.array([len(line) for line in lines])
     root, links = np.arange(len(tiles)), []
     for a, b in _near(tiles, radius):
+        fit = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
+        a, b = a[fit], b[fit]
         while len(a):
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
             _, tried = np.unique(root[a], return_index=True)
-            good = [i for i in tried if edit_similarity(lines[a[i]], lines[b[i]]) >= similarity]
+            good = [i for i in tried if edit_similarity(lines[a[i]], lines[b[i]], similarity) >= similarity]
             links += [(nodes[a[i]], nodes[b[i]]) for i in good]
             unite(root, a[good], b[good])
             a, b = np.delete(a, tried), np.delete(b, tried)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def edit_similarity(a: str, b: str) -> float:
+def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
     """1 - Levenshtein distance / length of the longer text; 1 for two empty texts.
 
+    If the texts differ in so short a part that the similarity is ``enough``
+    whatever it holds, the result is a lower bound instead.
+
     Only the part between the common beginning and end is compared, column by
     column, with a whole column of the distance matrix in the bits of two integers.
     """
@@ -183,8 +193,9 @@ def edit_similarity(a: str, b: str) -> float:
     a, b = a[start:], b[start:]
     end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
     a, b = a[: len(a) - end], b[: len(b) - end]
-    if not a or not b:
-        return 1 - (len(a) + len(b)) / longest
+    at_least = 1 - max(len(a), len(b)) / longest
+    if not a or not b or at_least >= enough:
+        return at_least
     where: dict[str, int] = {}
     for i, x in enumerate(a):
         where[x] = where.get(x, 0) | 1 << i
