@@ -37,9 +37,9 @@ def month_range(monthly: DataFrame, start=None, end=None) -> DataFrame:
     first = cal.as_date(start)
     last = cal.as_date(end)
     if first is not None:
-        monthly = monthly.filter(idx >= cal.idx_of(first))
+        monthly = monthly.filter((F.col("year") >= first.year) & (idx >= cal.idx_of(first)))  # the year alone prunes the scan
     if last is not None:
-        monthly = monthly.filter(idx <= cal.idx_of(last))
+        monthly = monthly.filter((F.col("year") <= last.year) & (idx <= cal.idx_of(last)))
     return monthly
 
 

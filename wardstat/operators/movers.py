@@ -37,7 +37,8 @@ def report_hospitals(df: DataFrame, exclusions: DataFrame, mark: str = CHILD_MAR
 def month_pair(monthly: DataFrame, a: str = "2025-09", b: str = "2025-10") -> DataFrame:
     """Two stored months side by side, for hospitals that have both."""
     ia, ib = cal.parse_month(a), cal.parse_month(b)
-    rows = monthly.withColumn("_m", month_index("year", "month")).filter(F.col("_m").isin(ia, ib))
+    years = monthly.filter(F.col("year").isin(ia // 12, ib // 12))  # prunes the scan
+    rows = years.withColumn("_m", month_index("year", "month")).filter(F.col("_m").isin(ia, ib))
 
     def pick(i, c):
         return F.max(F.when(F.col("_m") == i, F.col(c)))
