@@ -211,6 +211,19 @@ def test_a_similar_mention_takes_the_kind_of_one_that_a_pattern_found(spark):
     assert len(rows) == len(texts) + 3 and all(r["spans"] == [] for r in rows[-3:])
 
 
+# The numbers are made up for the test.
+@pytest.mark.parametrize("place", [0, 25, 50])
+def test_all_repeats_of_a_number_hear_of_the_one_that_a_pattern_found(place):
+    nodes = np.zeros((64 + 2 * personal_data.HASHED, 5))
+    nodes[:, personal_data.OTHER] = 0.25  # by itself, a number is rather no personal data
+    model = personal_data.SkipChainModel(nodes, np.zeros((5, 5)), np.full(5, 4.0))
+    numbers = ["743 555 3824"] * 50
+    assert personal_data.find(" or ".join(numbers), model) == []
+    numbers.insert(place, "+1 743 555 3824")
+    found = personal_data.find(" or ".join(numbers), model)
+    assert [(k, by) for k, _, _, by in found] == [("phone", n == place) for n in range(51)]
+
+
 def test_messages_agree_with_the_sum_over_all_labellings():
     rng = np.random.default_rng(3)
     model = personal_data.SkipChainModel(rng.normal(size=(64 + 2 * personal_data.HASHED, 5)), rng.normal(size=(5, 5)) / 3, rng.random(5))

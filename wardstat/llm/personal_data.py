@@ -68,7 +68,7 @@ class Mentions:
     def of(cls, text: str, known: list[tuple[int, int, int]]) -> Mentions:
         by_start = sorted((start, end, kind) for kind, start, end in known)
         starts, furthest = [s for s, _, _ in by_start], list(accumulate(((e, k) for _, e, k in by_start), max))
-        spans, labels, features, links, last = [], [], [], [], {}
+        spans, labels, features, groups = [], [], [], {}
         for m in MENTION.finditer(text):
             if m[0] == "@":
                 continue
@@ -77,11 +77,14 @@ class Mentions:
             labels.append(kind if end > m.start() else -1)
             features.append(_features(text, m))
             for key in _keys(m[0]):
-                if key in last:
-                    links.append((last[key], len(spans)))
-                last[key] = len(spans)
+                groups.setdefault(key, []).append(len(spans))
             spans.append(m.span())
-        return cls(spans, np.array(labels, dtype=int), np.array(features, dtype=int).reshape(-1, 4), np.array(sorted(set(links)), dtype=int).reshape(-1, 2))
+        # All of a group hang on one mention, that of a pattern if there is any, so that what is known of it reaches them however many they are.
+        links = set()
+        for group in groups.values():
+            middle = next((i for i in group if labels[i] >= 0), group[0])
+            links |= {(min(i, middle), max(i, middle)) for i in group if i != middle}
+        return cls(spans, np.array(labels, dtype=int), np.array(features, dtype=int).reshape(-1, 4), np.array(sorted(links), dtype=int).reshape(-1, 2))
 
 
 def _keys(mention: str) -> list[tuple]:
@@ -123,7 +126,7 @@ class SkipChainModel:
         n, labels = len(mentions.spans), len(self.same)
         own = self.nodes[mentions.features].sum(axis=1)
         known = mentions.labels >= 0
-        own[known] = np.where(np.arange(labels) == mentions.labels[known, None], 0.0, -50.0)
+        own[known] = np.where(np.arange(labels) == mentions.labels[known, None], 0.0, -1e9)  # no number of messages outweighs it
         steps = np.stack([np.arange(n - 1), np.arange(1, n)], axis=1) if n > 1 else np.empty((0, 2), dtype=int)
         ends = np.concatenate([steps, mentions.similar, steps[:, ::-1], mentions.similar[:, ::-1]])
         alike = np.diag(self.same)
@@ -156,7 +159,7 @@ def learn(docs: DataFrame, documents: int = 5000, mentions: int = 200_000) -> Sk
     About ``documents`` texts with a digit or an @, and of their mentions about
     ``mentions``, chosen by hashes, teach the model: each mention's label given those of its
     neighbours. A mention that no pattern fits counts as no personal data, unless a similar one fits: what
-    it is remains open, and it teaches nothing.
+    it is remains open, and it teaches nothing, neither by itself nor as a similar mention of others.
     """
     shared_dir(docs.sparkSession)
     texts = docs.filter(F.col("text").rlike("[0-9@]")).select("text", F.pmod(F.xxhash64("text"), F.lit(1 << 30)).alias("_hash"))
@@ -173,10 +176,11 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = Mentions.of(text, pattern_spans(text))
             labels = np.where(found.labels < 0, OTHER, found.labels)
             similar = np.zeros((len(labels), len(KINDS) + 1), dtype=int)
-            for a, b in found.similar:
-                similar[a, labels[b]] += 1
-                similar[b, labels[a]] += 1
+            ends = np.concatenate([found.similar, found.similar[:, ::-1]])
+            np.add.at(similar, (ends[:, 0], labels[ends[:, 1]]), 1)
             open_ = (labels == OTHER) & (similar[:, :OTHER].sum(axis=1) > 0)
+            unsure = ends[open_[ends[:, 1]]]
+            np.add.at(similar, (unsure[:, 0], OTHER), -1)
             around = np.concatenate([[-1], labels, [-1]])
             out += [(labels[i], found.features[i], around[i], around[i + 2], similar[i]) for i in np.flatnonzero(~open_)]
         yield pd.DataFrame(out, columns=["label", "features", "previous", "next", "similar"])
