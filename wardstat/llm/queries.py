@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import decontamination, fingerprints, language, lines, mixing, passages, personal_data, sharding, simhash, url_rules
+from wardstat.llm import decontamination, divergence, fingerprints, language, lines, mixing, passages, personal_data, sharding, simhash, url_rules
+from wardstat.llm.digests import DigestIndex, text_digests
 from wardstat.llm.rows import documents, word_count
+from wardstat.session import run_dir
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +134,24 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
             "n_added": F.size(F.filter("_spans", lambda s: ~s["by_pattern"])).cast("long"),
         }
     ).drop("_spans")
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each uses more than the others."""
+    return divergence.source_divergence(documents(spark, tables_dir))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts.
+
+    The documents come in two deliveries, the lower half of the ids first; an
+    index of digests, new for this run, tells what the second one repeats.
+    """
+    texts = text_digests(documents(spark, tables_dir))
+    first = F.coalesce(F.col("doc_id") <= F.lit(texts.agg(F.percentile_approx("doc_id", 0.5)).first()[0]), F.lit(False))
+    index = DigestIndex(spark, run_dir(spark, "digests"))
+    index.add(texts.filter(first))
+    index.add(texts.filter(~first))
+    labels = index.label(texts)
+    index.close()
+    return labels.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
