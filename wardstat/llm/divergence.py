@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 
 import pyarrow as pa
-from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +28,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     - part ``pair``: for each other source, the sum over all terms by which the shares differ
     - part ``term``: the ``top`` terms whose share exceeds that in the language, and by how much
 
-    One CountVectorizer counts for all languages, since each term carries the
-    name of its language. All counts are whole numbers, so results are exact.
+    One CountVectorizer turns all documents into sparse vectors, in two passes
+    for any number of languages; each language then keeps its own terms. All
+    counts are whole numbers, so results are exact.
     """
     counts, terms, groups = _counts(docs, min_docs)
     sizes = groups.join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("count").alias("n_terms")), ["lang", "source"], "left")
@@ -50,26 +50,24 @@ def _counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame, DataF
     """Occurrences of each term in each source (lang, source, term, count), the terms kept (lang, term), and all sources (lang, source)."""
     spark = docs.sparkSession
     text, lang, source = (F.coalesce(c, F.lit("")) for c in ("text", "lang", "source"))
-    words = F.filter(F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), NO_LETTERS), lambda w: w != "")
-    rows = docs.select(lang.alias("lang"), source.alias("source"), F.transform(words, lambda w: F.concat(w, F.lit(" "), lang)).alias("terms"))
-    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1)
-    try:
-        model = counter.fit(rows)
-    except IllegalArgumentException:  # no term is in so many documents
-        nothing = spark.createDataFrame([], "lang string, source string, term string, count long")
-        return nothing, nothing.select("lang", "term"), rows.select("lang", "source").distinct()
+    words = F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), NO_LETTERS)
+    rows = docs.select(lang.alias("lang"), source.alias("source"), F.array_remove(words, "").alias("terms"))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(rows)
     # Stored once, vectors are read again as the plain arrays that they consist of.
     folder = run_dir(spark, "term-vectors")
     model.transform(rows).select("lang", "source", "vector").write.parquet(folder)
     vectors = spark.read.schema(VECTORS).parquet(folder)
-    names = [name.split(" ", 1) for name in model.vocabulary]
-    terms = spark.createDataFrame(pa.table({"at": pa.array(range(len(names)), pa.int32()), "term": [n[0] for n in names], "lang": [n[1] for n in names]})).checkpoint()
+    vocabulary = model.vocabulary
+    names = spark.createDataFrame(pa.table({"at": pa.array(range(len(vocabulary)), pa.int32()), "term": pa.array(vocabulary, pa.string())}))
     sums = (
-        vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("_"))
-        .groupBy("source", F.col("_.indices").alias("at"))
-        .agg(F.sum(F.col("_.values").cast("long")).alias("count"))
+        vectors.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("_"))
+        .groupBy("lang", "source", F.col("_.indices").alias("at"))
+        .agg(F.sum(F.col("_.values").cast("long")).alias("count"), F.count(F.lit(1)).alias("docs"))
+        .checkpoint()
     )
-    counts = sums.join(terms, "at").select("lang", "source", "term", "count").checkpoint()
+    # What has so many documents in one language has them in all, so the vocabulary lacks nothing that a language keeps.
+    terms = sums.groupBy("lang", "at").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).join(names, "at").select("lang", "at", "term").checkpoint()
+    counts = sums.join(terms, ["lang", "at"]).select("lang", "source", "term", "count").checkpoint()
     return counts, terms.select("lang", "term"), vectors.select("lang", "source").distinct()
 
 
