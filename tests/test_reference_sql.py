@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same, duck
 
 from wardstat.jobs import refresh as refresh_sql
-from wardstat.operators import alert_sql, audits, census, episodes, expectation, limits, messages, movers, mortality, summaries
+from wardstat.operators import alert_sql, audits, census, episodes, expectation, forecasts, levels, limits, messages, movers, mortality, summaries
 from wardstat.plans import alerts as A
 from wardstat.plans import jobs as J
 from wardstat.plans import reports as R
@@ -73,6 +73,11 @@ CASES = {
     "hospital_name_audit": (R.hospital_name_audit, audits.HOSPITAL_NAME_AUDIT_SQL),
     "hospital_bed_days": (R.hospital_bed_days, census.HOSPITAL_BED_DAYS_SQL),
     "monthly_rollup_check": (R.monthly_rollup_check, audits.MONTHLY_ROLLUP_CHECK_SQL),
+    "mortality_totals": (R.mortality_totals, mortality.MORTALITY_TOTALS_SQL),
+    "month_nowcast": (R.month_nowcast, forecasts.MONTH_NOWCAST_SQL),
+    "stay_curves": (R.stay_curves, forecasts.STAY_CURVES_SQL),
+    "breach_replay": (R.breach_replay, levels.BREACH_REPLAY_SQL),
+    "icu_occupancy": (streams.icu_occupancy, streams.ICU_OCCUPANCY_SQL),
     "stay_problems": (J.stay_problems, ingest.STAY_PROBLEMS_SQL),
 }
 

@@ -78,3 +78,8 @@ def ts_in_days(ts: Column | str, first: dt.date, last: dt.date) -> Column:
 
 def ts_in_month(ts: Column | str, idx: int) -> Column:
     return ts_in_days(ts, idx_first_day(idx), idx_last_day(idx))
+
+
+def day_after(day: dt.date) -> Column:
+    """The end of a UTC day, exclusive."""
+    return ts_lit(day + dt.timedelta(days=1))

@@ -59,10 +59,17 @@ def results_json(monthly: DataFrame, start="2024-11-19", end="2025-11-19") -> Da
     return per_hospital.select(H, F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
 
 
+NO_RATE = "no rate"
+
+
+def _rate_text(rate: Column | str, name: str = "") -> Column:
+    """A rate after its name, or that there is none."""
+    return F.coalesce(F.concat(F.lit(name), fixed2(rate), F.lit("%")), F.lit(NO_RATE))
+
+
 def _history_text(history: Column) -> Column:
     """Each month with its rate, a missing rate included."""
-    rate = lambda x: F.coalesce(F.concat(fixed2(x["mortality_rate"]), F.lit("%")), F.lit("no rate"))
-    return F.array_join(F.transform(history, lambda x: F.concat(x["period"], F.lit(" "), rate(x))), ", ")
+    return F.array_join(F.transform(history, lambda x: F.concat(x["period"], F.lit(" "), _rate_text(x["mortality_rate"]))), ", ")
 
 
 def _threshold_text(model_id: str) -> Column:
@@ -77,7 +84,7 @@ def _value_text(model_id: str) -> Column:
         return F.concat(F.col("deaths").cast("string"), F.lit(" deaths"))
     if metric == "smr":
         return F.concat(F.lit("SMR "), fixed2("smr"))
-    return F.concat(F.lit("mortality rate "), fixed2("mortality_rate"), F.lit("%"))
+    return _rate_text("mortality_rate", "mortality rate ")
 
 
 def digest_rows(alerts: DataFrame, model_id: str) -> DataFrame:
@@ -92,7 +99,7 @@ def digest_rows(alerts: DataFrame, model_id: str) -> DataFrame:
     label = MODEL_LABELS[model_id]
     parts = [
         F.concat(F.lit("#"), F.col("rank").cast("string"), F.lit(" "), F.col(H)),
-        F.concat(F.lit("mortality rate "), fixed2("mortality_rate"), F.lit("%")),
+        _rate_text("mortality_rate", "mortality rate "),
         F.concat(F.lit("deaths "), F.col("deaths").cast("string")),
         F.concat(F.lit("threshold "), _threshold_text(model_id)),
     ]
@@ -131,9 +138,8 @@ def digest_rows(alerts: DataFrame, model_id: str) -> DataFrame:
                 F.col("n").cast("string"),
                 F.lit(" alert(s), "),
                 F.col("deaths").cast("string"),
-                F.lit(" deaths in total, mean mortality rate "),
-                fixed2("mean_rate"),
-                F.lit("%"),
+                F.lit(" deaths in total, "),
+                _rate_text("mean_rate", "mean mortality rate "),
             ),
         )
         .otherwise(F.lit(f"All clear: no hospital triggered {label.lower()}."))
@@ -164,14 +170,15 @@ def run_rows(alerts: DataFrame, model_id: str) -> DataFrame:
             _value_text(model_id),
             F.lit(" above "),
             _threshold_text(model_id),
-            F.lit("; mortality rate "),
-            fixed2("mortality_rate"),
-            F.lit("%, deaths "),
+            F.lit("; "),
+            _rate_text("mortality_rate", "mortality rate "),
+            F.lit(", deaths "),
             F.col("deaths").cast("string"),
         ).alias("message"),
     )
     if n:
-        text = f"{n} hospital(s) flagged, {totals['deaths']} deaths, mean mortality rate {totals['mean_rate']:.2f}%"
+        mean = NO_RATE if totals["mean_rate"] is None else f"mean mortality rate {totals['mean_rate']:.2f}%"
+        text = f"{n} hospital(s) flagged, {totals['deaths']} deaths, {mean}"
     else:
         text = f"All clear: no hospital triggered {MODEL_LABELS[model_id].lower()}."
     summary = alerts.sparkSession.range(1).select(

@@ -182,6 +182,28 @@ def monthly_smr(monthly: DataFrame, expected: DataFrame) -> DataFrame:
     return joined.select(H, "year", "month", "mortality_rate", e.alias("expected"), smr.alias("smr"))
 
 
+def mortality_totals(stays: DataFrame) -> DataFrame:
+    """Stays, distinct patients, deaths and mortality at every level from all stays down to one hospital's month.
+
+    The stays are summed up per patient, hospital and month first; only these sums are counted once for each level.
+    """
+    year, month = F.year(DISCHARGE).alias("year"), F.month(DISCHARGE).alias("month")
+    sums = (
+        stays.filter(F.col(DISCHARGE).isNotNull())
+        .groupBy(H, year, month, "patient_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_death(DISPOSITION)).alias("died"))
+    )
+    h, y, m = F.col(H), F.col("year"), F.col("month")
+    levels = {"all": [], "year": [y], "month": [y, m], "hospital": [h], "hospital_year": [h, y], "hospital_month": [h, y, m]}
+    unused = {name: sum(bit for column, bit in ((h, 4), (y, 2), (m, 1)) if not any(column is c for c in used)) for name, used in levels.items()}
+    level = F.element_at(F.create_map(*[F.lit(x) for name, bits in unused.items() for x in (bits, name)]), F.grouping_id().cast("int"))
+    totals = sums.groupingSets(list(levels.values()), h, y, m).agg(
+        level.alias("level"), F.sum("n").alias("total_patients"), F.count_distinct("patient_id").alias("patients"), F.sum("died").alias("deaths")
+    )
+    rate = rate_2dp("deaths", "total_patients").alias("mortality_rate")
+    return totals.filter("total_patients > 0").select("level", H, "year", "month", "total_patients", "patients", "deaths", rate)
+
+
 # Reference SQL (DuckDB) for the stay aggregates, with the default arguments.
 # Timestamps are turned into UTC wall time first, so the session zone does not matter.
 
@@ -268,3 +290,14 @@ FROM monthly_cache m LEFT JOIN e USING (hospital_name)
 STAYS_FOR_HOSPITALS_SQL = """
 SELECT * FROM icu_stays WHERE hospital_name IN (SELECT hospital_name FROM monthly_cache)
 """
+
+MORTALITY_TOTALS_SQL = """
+WITH s AS (
+  SELECT hospital_name, patient_id, CAST(year(timezone('UTC', icu_discharge_date)) AS INTEGER) AS year,
+         CAST(month(timezone('UTC', icu_discharge_date)) AS INTEGER) AS month, coalesce(contains(lower(icu_discharge_disposition), 'death'), false) AS died
+  FROM icu_stays WHERE icu_discharge_date IS NOT NULL)
+SELECT CASE grouping(hospital_name, year, month) WHEN 7 THEN 'all' WHEN 5 THEN 'year' WHEN 4 THEN 'month' WHEN 3 THEN 'hospital' WHEN 1 THEN 'hospital_year' ELSE 'hospital_month' END AS level,
+       hospital_name, year, month, count(*) AS total_patients, count(DISTINCT patient_id) AS patients, count(*) FILTER (WHERE died) AS deaths,
+       round_even(count(*) FILTER (WHERE died) / count(*) * 100 * 100, 0) / 100 AS mortality_rate
+FROM s GROUP BY GROUPING SETS ((), (year), (year, month), (hospital_name), (hospital_name, year), (hospital_name, year, month)) HAVING count(*) > 0
+"""

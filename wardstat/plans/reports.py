@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.ordering import with_position
-from wardstat.operators import alerts, audits, census, episodes, expectation, limits, messages, movers, mortality, summaries
-from wardstat.session import use_utc
+from wardstat.jobs import patients
+from wardstat.operators import alerts, audits, census, episodes, expectation, forecasts, levels, limits, messages, movers, mortality, summaries
+from wardstat.session import run_dir, use_utc
 from wardstat.sources.tables import Tables
 
 
@@ -215,3 +216,47 @@ def mortality_cusum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def icu_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.icu_episodes(_t(spark, tables_dir).stays())
+
+
+def mortality_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mortality.mortality_totals(_t(spark, tables_dir).stays())
+
+
+def rolling_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered from summaries that are stored first, without reading the stays again."""
+    return patients.rolling_patients(patients.write_patient_summaries(_t(spark, tables_dir).stays(), run_dir(spark, "patient-summaries")))
+
+
+# Forecasts and levels
+
+
+def month_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.month_nowcast(_t(spark, tables_dir).stays())
+
+
+def stay_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.stay_curves(_t(spark, tables_dir).stays())
+
+
+def bed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.bed_forecast(_t(spark, tables_dir).stays())
+
+
+def controlled_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.controlled_alerts(_t(spark, tables_dir).monthly())
+
+
+def steady_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.steady_rates(_t(spark, tables_dir).monthly())
+
+
+def rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.rate_shifts(_t(spark, tables_dir).monthly())
+
+
+def breach_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of all limits are stored as a table first."""
+    t, path = _t(spark, tables_dir), run_dir(spark, "limit-versions")
+    versions = levels.limit_versions(t.monthly())
+    versions.write.parquet(path)
+    return levels.breaches_of_versions(t.daily(), spark.read.schema(versions.schema).parquet(path))

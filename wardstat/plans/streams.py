@@ -8,6 +8,7 @@ from wardstat.session import run_dir, use_utc
 from wardstat.sources.store import Store
 from wardstat.sources.tables import Tables
 from wardstat.streaming.incremental import run_incremental
+from wardstat.streaming.occupancy import OccupancyBoard, run_occupancy
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str, tables: tuple[str, ...]) -> Store:
@@ -29,6 +30,13 @@ def incremental_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.monthly.read().drop("created_at")
 
 
+def icu_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(use_utc(spark), "occupancy")
+    board = OccupancyBoard(spark, root)
+    run_occupancy(spark, Tables(spark, tables_dir).path("icu_stays"), board, f"{root}/stream-checkpoint")
+    return board.read()
+
+
 _FRESH = """
   SELECT hospital_name, {keys}, CAST(count(*) AS BIGINT) AS total_patients,
          CAST(count(*) FILTER (WHERE coalesce(contains(lower(icu_discharge_disposition), 'death'), false)) AS BIGINT) AS deaths
@@ -64,3 +72,11 @@ SELECT hospital_name, year, month, total_patients, deaths, mortality_rate FROM m
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.hospital_name = d.hospital_name AND f.year = d.year AND f.month = d.month)
 """
 )
+
+ICU_OCCUPANCY_SQL = """
+WITH s AS (
+  SELECT patient_id, hospital_name, icu_admit_date, CAST(timezone('UTC', icu_admit_date) AS DATE) AS a
+  FROM icu_stays WHERE icu_admit_date IS NOT NULL GROUP BY ALL HAVING count(icu_discharge_date) = 0)
+SELECT hospital_name, count(*) AS occupied, CAST(DATE '2025-11-19' - min(a) AS INTEGER) AS longest_days
+FROM s WHERE a BETWEEN DATE '2025-11-19' - 90 AND DATE '2025-11-19' GROUP BY hospital_name
+"""

@@ -14,31 +14,44 @@ neither skips nor repeats a file.
 from __future__ import annotations
 
 import logging
+import operator
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions import calendar as cal
-from wardstat.functions.columns import is_death, rate_2dp
+from wardstat.functions.columns import is_death, month_index, rate_2dp
 from wardstat.operators.mortality import DISCHARGE, DISPOSITION
 from wardstat.sources import schemas
-from wardstat.sources.store import Store, is_file
+from wardstat.sources.store import Store, is_file, url_path
 
 log = logging.getLogger(__name__)
 H = "hospital_name"
 
 
+def in_months(ts: str, months: list[int]) -> Column:
+    """The timestamp falls into one of these months (sorted indexes); months in a row make one range."""
+    ranges = [[months[0], months[0]]]
+    for month in months[1:]:
+        if month == ranges[-1][1] + 1:
+            ranges[-1][1] = month
+        else:
+            ranges.append([month, month])
+    return reduce(operator.or_, [cal.ts_in_days(ts, cal.idx_first_day(a), cal.idx_last_day(b)) for a, b in ranges])
+
+
 def day_totals(stays: DataFrame, touched: DataFrame) -> DataFrame:
     """Stays and deaths of each discharge day in the hospital months that ``touched`` (hospital_name, date) falls into.
 
-    ``is_touched`` marks the days of ``touched`` itself. The stays are summed up
+    ``is_touched`` marks the days of ``touched`` itself. Only stays of the
+    months touched are read, so one late row doesn't reopen the time since. They are summed up
     per day before any join, so only one row per hospital and day is shuffled.
     """
-    bounds = touched.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
-    first, last = bounds["first"].replace(day=1), cal.idx_last_day(cal.idx_of(bounds["last"]))
+    touched_months = sorted(r[0] for r in touched.select(month_index(F.year("date"), F.month("date"))).distinct().collect())
     days = (
-        stays.filter(cal.ts_in_days(DISCHARGE, first, last) & F.col(H).isNotNull())
+        stays.filter(in_months(DISCHARGE, touched_months) & F.col(H).isNotNull())
         .groupBy(H, F.to_date(DISCHARGE).alias("date"))
         .agg(F.count(F.lit(1)).alias("total_patients"), F.count_if(is_death(DISPOSITION)).alias("deaths"))
         .withColumns({"year": F.year("date"), "month": F.month("date")})
@@ -69,6 +82,18 @@ def refresh_batch(batch: DataFrame, stays: DataFrame, store: Store, daily: bool,
         touched.unpersist()
 
 
+def stay_stream(spark: SparkSession, stays_path: str, files_per_batch: int) -> DataFrame:
+    """The stay rows of one file, or of all files that land in a folder and its sub-folders, as a stream."""
+    options = {"maxFilesPerTrigger": str(files_per_batch), "recursiveFileLookup": "true"}
+    source = spark.readStream.schema(schemas.STAYS)
+    if not is_file(spark, stays_path):
+        return source.options(**options).parquet(stays_path)
+    # A stream reads folders only, and the folder may hold files of the same name further down.
+    folder, _, name = stays_path.rpartition("/")
+    found = source.options(pathGlobFilter=name, **options).parquet(folder)
+    return found.filter(F.parse_url("_metadata.file_path", F.lit("PATH")) == url_path(spark, stays_path))
+
+
 def run_incremental(
     spark: SparkSession,
     stays_path: str,
@@ -86,15 +111,12 @@ def run_incremental(
     ``stays_path`` is one file, or a folder in which files land directly or in
     sub-folders (one per delivery).
     """
-    options = {"recursiveFileLookup": "true"}
-    folder = stays_path
-    if is_file(spark, stays_path):
-        folder, _, options["pathGlobFilter"] = stays_path.rpartition("/")
-    source = spark.readStream.schema(schemas.STAYS).option("maxFilesPerTrigger", files_per_batch).options(**options).parquet(folder)
+    source = stay_stream(spark, stays_path, files_per_batch)
+    deep = {"recursiveFileLookup": str(not is_file(spark, stays_path))}
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         log.info("stay batch %d", epoch_id)
-        landed = spark.read.schema(schemas.STAYS).options(**options).parquet(folder)
+        landed = spark.read.schema(schemas.STAYS).options(**deep).parquet(stays_path)
         refresh_batch(batch, landed, store, daily, monthly)
 
     query = (
