@@ -14,22 +14,26 @@ from pyspark.sql.types import StringType
 from wardstat.llm.components import connected_components
 from wardstat.llm.decontamination import NORMAL
 from wardstat.llm.marks import is_marked, marks_of
-from wardstat.llm.simhash import BITS, WordHashes, by_tile, close_pairs, in_tiles, unite
+from wardstat.llm.passages import MIX
+from wardstat.llm.simhash import WordHashes, by_tile, close_pairs, in_tiles, unite
 from wardstat.session import shared_dir
 
 LINE_NORMAL = NORMAL[:10] + b"\n" + NORMAL[11:]  # keeps the ends of lines
-LINES = "id long, doc long, line int, key long, print long, size int"
+LINES = "id long, doc long, line int, key long, blocks array<long>"
+BLOCKS = 8  # that stand for a line, on average
+SHORT = 9  # words; such lines have a block for each word left out
+COUNTED = 255  # words that a counter of one byte can take
 
 
-def without_repeated_lines(docs: DataFrame, radius: int = 4, similarity: float = 0.8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, radius: int = 20, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each group of like lines, the first by doc_id and line; drop the others.
 
     ``docs`` has doc_id and text; all other columns are kept, and n_lines and
     n_removed are added (columns of these names are replaced). Lines end with a
     newline and are compared by their words: ASCII letters in lower case,
     digits, and all characters beyond ASCII. Lines without words stay. Two lines
-    are alike if the SimHashes of their words differ in at most ``radius`` bits
-    and an edit similarity of ``similarity`` confirms it; groups connect through
+    are alike if they share a block of unchanged words, the SimHashes of their words differ in at most
+    ``radius`` bits, and an edit similarity of ``similarity`` confirms it; groups connect through
     others.
 
     A NULL text stays NULL, with no lines. Rows that repeat both doc_id and text
@@ -40,7 +44,7 @@ def without_repeated_lines(docs: DataFrame, radius: int = 4, similarity: float =
     rows = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.col("_doc").alias("doc"), "text")
     lines = rows.mapInPandas(_lines_of, LINES).checkpoint()
     lines = lines.withColumn("place", F.struct("id", "doc", "line"))
-    distinct = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("key").alias("times"), F.first("print").alias("print"), F.first("size").alias("size")).checkpoint()
+    distinct = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("key").alias("times"), F.first("blocks").alias("blocks")).checkpoint()
     groups = connected_components(_links(docs, distinct, radius, similarity)).withColumnRenamed("node", "key")
     groups = groups.union(groups.select("component", "component").distinct())  # the smallest node of a component has no row yet
     # One row for each repeated line: its text's hash and the occurrence that its group keeps.
@@ -72,26 +76,16 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float) -> DataFrame:
     """Links (a, b) between the keys of like lines.
 
-    Lines meet in the blocks of bits that their SimHashes share: of ``radius`` +
-    1 blocks, one is free of differences. As like lines have like lengths, a
-    line only meets those of its own range of lengths, and of the one below if
-    its own length is among the lowest of the range. First only fingerprints are
-    compared; then the lines that have a neighbour are fetched, to be compared
-    in full.
+    Few changes leave some of a line's blocks as they were, so like lines meet
+    in a block. Most blocks belong to one line only. Only lines that share one are
+    fetched again, to be compared by SimHash and then in full.
     """
-    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    steps = F.log("size") / -F.log(F.lit(similarity))  # like lines are one step apart at most
-    span = F.floor(steps / 4)
-    spans = F.when(steps - 4 * span < 1 + 1e-9, F.array(span, span - 1)).otherwise(F.array(span))
-    blocks = F.array(*[F.struct(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    rows = distinct.select("key", "print", F.explode(spans).alias("span"), blocks.alias("blocks"))
-    rows = rows.select(F.col("key").alias("node"), "print", F.explode(F.transform("blocks", lambda b: F.xxhash64("span", b))).alias("bucket"))
+    rows = distinct.select(F.col("key").alias("node"), "blocks", F.explode(F.array_distinct("blocks")).alias("bucket")).withColumn("block", F.col("bucket"))
     tiles = in_tiles(rows, 4096).repartition("tile").sortWithinPartitions("tile")
-    near = tiles.mapInPandas(lambda rows: by_tile(rows, lambda t: _having_neighbours(t, radius)), "node long, print long, tile long").checkpoint()
+    near = tiles.mapInPandas(lambda rows: by_tile(rows, _in_company), "node long, blocks array<long>, block long, tile long").checkpoint()
     wanted = docs.sparkSession.sparkContext.broadcast(marks_of(near.select("node")))
-    texts = docs.select("text").mapInPandas(lambda rows: _fetch(rows, wanted.value), "node long, line string").groupBy("node").agg(F.first("line").alias("line"))
+    texts = docs.select("text").mapInPandas(lambda rows: _fetch(rows, wanted.value), "node long, print long, line string")
+    texts = texts.groupBy("node").agg(F.first("print").alias("print"), F.first("line").alias("line"))
     full = near.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
     return full.mapInPandas(lambda rows: by_tile(rows, lambda t: _alike(t, radius, similarity)), "a long, b long").distinct()
 
@@ -109,16 +103,48 @@ def simhashes(lines: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
     A word counts once, as the most common ones would else make all long lines of a language alike.
     """
     prints = [np.empty(0, dtype="<i8")]
-    for low in range(0, len(lines), 64):
-        words = [set(line) for line in lines[low : low + 64]]
+    for low in range(0, len(lines), 512):
+        words = [set(line) for line in lines[low : low + 512]]
         sizes = np.array([len(line) for line in words])
-        each = hashes.of([w for line in words for w in line])
-        bits = np.unpackbits(each.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        having = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+        firsts = np.cumsum(sizes) - sizes
+        bits = np.unpackbits(hashes.of([w for line in words for w in line]).astype("<u8").view(np.uint8), bitorder="little")
+        # Eight bits are counted at a time, each in a byte of its own; longer lines are counted in parts.
+        parts = np.concatenate([np.arange(first, first + size, COUNTED) for first, size in zip(firsts, sizes)])
+        having = np.add.reduceat(bits.view("<u8").reshape(-1, 8), parts, axis=0).view(np.uint8)
+        having = np.add.reduceat(having, np.searchsorted(parts, firsts), axis=0, dtype=np.int32)
         prints.append(np.packbits(2 * having > sizes[:, None], axis=1, bitorder="little").view("<i8")[:, 0])
     return np.concatenate(prints)
 
 
+def blocks_of(lines: list[list[bytes]], hashes: WordHashes) -> list[np.ndarray]:
+    """Hashes of parts of each line, of which like lines have one in common.
+
+    A long line is known by runs of four words (three if it has fewer than 19),
+    namely those whose hash is among the lowest for its length, which are about
+    as many for each line. Lines of few words are known by what is left without one of them.
+    """
+    sizes = np.array([len(line) for line in lines], dtype=int)
+    each = hashes.of([w for line in lines for w in line])
+    line = np.repeat(np.arange(len(lines)), sizes)
+    left = np.cumsum(sizes)[line] - np.arange(len(each))
+    owners, blocks = [], []
+    for run, least, most in ((3, SHORT - 1, 18), (4, 16, np.inf)):
+        count = max(len(each) - run + 1, 0)
+        value = each[:count].copy()
+        for i in range(1, run):
+            value = value * MIX + each[i : i + count]
+            value ^= value >> np.uint64(32)
+        of = line[:count]
+        fit = (left[:count] >= run) & (sizes[of] >= least) & (sizes[of] <= most) & (value * MIX < BLOCKS / np.maximum(sizes[of], BLOCKS + 1) * 2.0**64)
+        owners.append(of[fit]), blocks.append(value[fit])
+    short = [(n, b" ".join(words[:i] + words[i + 1 :])) for n, words in enumerate(lines) if len(words) <= SHORT for i in range(len(words) + 1)]
+    owners.append(np.array([n for n, _ in short], dtype=int))
+    found = np.concatenate([*blocks, keys_of([text for _, text in short]).view(np.uint64)]).view(np.int64)
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.split(found[order], np.searchsorted(owner[order], np.arange(1, len(lines))))
+
+
 def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
     for rows in batches:
@@ -129,7 +155,7 @@ def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     owners.append(doc), places.append(n), lines.append(line)
             plain = [b" ".join(line) for line in lines]
             of = part[["id", "doc"]].to_numpy()[np.array(owners, dtype=int)]
-            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys_of(plain), "print": simhashes(lines, hashes), "size": [len(x) for x in plain]})
+            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys_of(plain), "blocks": blocks_of(lines, hashes) if lines else []})
 
 
 def keys_of(lines: list[bytes]) -> np.ndarray:
@@ -137,40 +163,42 @@ def keys_of(lines: list[bytes]) -> np.ndarray:
 
 
 def _fetch(batches: Iterator[pd.DataFrame], marks: np.ndarray) -> Iterator[pd.DataFrame]:
-    """The lines of all texts that have a mark."""
+    """The lines of all texts that have a mark, with their SimHashes."""
+    hashes = WordHashes()
     for rows in batches:
         for low in range(0, len(rows), 500):
-            lines = [b" ".join(line) for text in rows["text"].iloc[low : low + 500] for _, line in lines_of(text)]
+            words = [line for text in rows["text"].iloc[low : low + 500] for _, line in lines_of(text)]
+            lines = [b" ".join(line) for line in words]
             keys = keys_of(lines)
-            chosen = np.flatnonzero(is_marked(keys, marks))
-            yield pd.DataFrame({"node": keys[chosen], "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
+            _, once = np.unique(keys, return_index=True)
+            chosen = once[is_marked(keys[once], marks)]
+            prints = simhashes([words[i] for i in chosen], hashes)
+            yield pd.DataFrame({"node": keys[chosen], "print": prints, "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
 
 
-def _near(tiles: pd.DataFrame, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids = tiles["tile"].to_numpy()
-    return close_pairs(tiles["print"].to_numpy().view(np.uint64), np.searchsorted(ids, ids, side="right"), radius)
-
-
-def _having_neighbours(tiles: pd.DataFrame, radius: int) -> pd.DataFrame:
-    near = np.zeros(len(tiles), dtype=bool)
-    for a, b in _near(tiles, radius):
-        near[a] = near[b] = True
-    return tiles[near]
+def _in_company(tiles: pd.DataFrame) -> pd.DataFrame:
+    """The rows that are not alone in their tile."""
+    return tiles.loc[tiles["tile"].duplicated(keep=False), ["node", "blocks", "block", "tile"]]
 
 
 def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
-    """Links that connect what is alike in each tile; lines already connected are not compared again."""
-    nodes, lines = tiles["node"].to_numpy(), tiles["line"].to_numpy()
+    """Links that connect what is alike in each tile; lines already connected are not compared again.
+
+    Lines that share several blocks are compared only where they meet in the lowest one.
+    """
+    nodes, lines, here, blocks = (tiles[c].to_numpy() for c in ("node", "line", "block", "blocks"))
+    meet = lambda a, b: min(set(blocks[a]).intersection(blocks[b])) == here[a]
     size = np.array([len(line) for line in lines])
     root, links = np.arange(len(tiles)), []
-    for a, b in _near(tiles, radius):
+    ids = tiles["tile"].to_numpy()
+    for a, b in close_pairs(tiles["print"].to_numpy().view(np.uint64), np.searchsorted(ids, ids, side="right"), radius):
         fit = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
         a, b = a[fit], b[fit]
         while len(a):
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
             _, tried = np.unique(root[a], return_index=True)
-            good = [i for i in tried if edit_similarity(lines[a[i]], lines[b[i]], similarity) >= similarity]
+            good = [i for i in tried if meet(a[i], b[i]) and edit_similarity(lines[a[i]], lines[b[i]], similarity) >= similarity]
             links += [(nodes[a[i]], nodes[b[i]]) for i in good]
             unite(root, a[good], b[good])
             a, b = np.delete(a, tried), np.delete(b, tried)
@@ -180,8 +208,8 @@ def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
 def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
     """1 - Levenshtein distance / length of the longer text; 1 for two empty texts.
 
-    If the texts differ in so short a part that the similarity is ``enough``
-    whatever it holds, the result is a lower bound instead.
+    If the texts differ in so short a part, or in so few words, that the similarity is ``enough``
+    whatever these hold, the result is a lower bound instead.
 
     Only the part between the common beginning and end is compared, column by
     column, with a whole column of the distance matrix in the bits of two integers.
@@ -196,6 +224,11 @@ def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
     at_least = 1 - max(len(a), len(b)) / longest
     if not a or not b or at_least >= enough:
         return at_least
+    x, y = a.split(" "), b.split(" ")
+    if len(x) == len(y):  # perhaps only some words were replaced
+        at_least = 1 - sum(max(len(p), len(q)) for p, q in zip(x, y) if p != q) / longest
+        if at_least >= enough:
+            return at_least
     where: dict[str, int] = {}
     for i, x in enumerate(a):
         where[x] = where.get(x, 0) | 1 << i
