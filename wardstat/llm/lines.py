@@ -77,15 +77,19 @@ def _links(docs: DataFrame, distinct: DataFrame, radius: int, similarity: float)
     """Links (a, b) between the keys of like lines.
 
     Few changes leave some of a line's blocks as they were, so like lines meet
-    in a block. Most blocks belong to one line only. Only lines that share one are
+    in a block. Most blocks belong to one line only, and are left out first. Only lines that share one are
     fetched again, to be compared by SimHash and then in full.
     """
-    rows = distinct.select(F.col("key").alias("node"), "blocks", F.explode(F.array_distinct("blocks")).alias("bucket")).withColumn("block", F.col("bucket"))
+    context = docs.sparkSession.sparkContext
+    times = distinct.select(F.explode(F.array_distinct("blocks")).alias("block")).groupBy("block").count()
+    shared = context.broadcast(marks_of(times.filter("count > 1").select("block")))
+    rows = distinct.select("key", "blocks").mapInPandas(lambda rows: _shared_blocks(rows, shared.value), "node long, block long").distinct()
+    rows = rows.withColumn("bucket", F.col("block")).checkpoint()
     tiles = in_tiles(rows, 4096).repartition("tile").sortWithinPartitions("tile")
-    near = tiles.mapInPandas(lambda rows: by_tile(rows, _in_company), "node long, blocks array<long>, block long, tile long").checkpoint()
-    wanted = docs.sparkSession.sparkContext.broadcast(marks_of(near.select("node")))
-    texts = docs.select("text").mapInPandas(lambda rows: _fetch(rows, wanted.value), "node long, print long, line string")
-    texts = texts.groupBy("node").agg(F.first("print").alias("print"), F.first("line").alias("line"))
+    near = tiles.mapInPandas(lambda rows: by_tile(rows, _in_company), "node long, block long, tile long").checkpoint()
+    wanted = context.broadcast(marks_of(near.select("node")))
+    texts = docs.select("text").mapInPandas(lambda rows: _fetch(rows, wanted.value), "node long, print long, blocks array<long>, line string")
+    texts = texts.groupBy("node").agg(F.first("print").alias("print"), F.first("blocks").alias("blocks"), F.first("line").alias("line"))
     full = near.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
     return full.mapInPandas(lambda rows: by_tile(rows, lambda t: _alike(t, radius, similarity)), "a long, b long").distinct()
 
@@ -123,20 +127,21 @@ def blocks_of(lines: list[list[bytes]], hashes: WordHashes) -> list[np.ndarray]:
     namely those whose hash is among the lowest for its length, which are about
     as many for each line. Lines of few words are known by what is left without one of them.
     """
-    sizes = np.array([len(line) for line in lines], dtype=int)
+    if not lines:
+        return []
+    sizes = np.array([len(line) for line in lines])
     each = hashes.of([w for line in lines for w in line])
-    line = np.repeat(np.arange(len(lines)), sizes)
-    left = np.cumsum(sizes)[line] - np.arange(len(each))
+    low_enough = (np.minimum(BLOCKS / sizes, 0.999999) * 2.0**64).astype(np.uint64)
     owners, blocks = [], []
-    for run, least, most in ((3, SHORT - 1, 18), (4, 16, np.inf)):
-        count = max(len(each) - run + 1, 0)
-        value = each[:count].copy()
+    for run, fit in ((3, (sizes >= SHORT - 1) & (sizes <= 18)), (4, sizes >= 16)):
+        chosen, owner = each[np.repeat(fit, sizes)], np.repeat(np.flatnonzero(fit), sizes[fit])
+        count = max(len(chosen) - run + 1, 0)
+        value = chosen[:count].copy()
         for i in range(1, run):
-            value = value * MIX + each[i : i + count]
+            value = value * MIX + chosen[i : i + count]
             value ^= value >> np.uint64(32)
-        of = line[:count]
-        fit = (left[:count] >= run) & (sizes[of] >= least) & (sizes[of] <= most) & (value * MIX < BLOCKS / np.maximum(sizes[of], BLOCKS + 1) * 2.0**64)
-        owners.append(of[fit]), blocks.append(value[fit])
+        found = np.flatnonzero((value * MIX < low_enough[owner[:count]]) & (owner[:count] == owner[len(owner) - count :]))
+        owners.append(owner[found]), blocks.append(value[found])
     short = [(n, b" ".join(words[:i] + words[i + 1 :])) for n, words in enumerate(lines) if len(words) <= SHORT for i in range(len(words) + 1)]
     owners.append(np.array([n for n, _ in short], dtype=int))
     found = np.concatenate([*blocks, keys_of([text for _, text in short]).view(np.uint64)]).view(np.int64)
@@ -155,7 +160,7 @@ def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     owners.append(doc), places.append(n), lines.append(line)
             plain = [b" ".join(line) for line in lines]
             of = part[["id", "doc"]].to_numpy()[np.array(owners, dtype=int)]
-            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys_of(plain), "blocks": blocks_of(lines, hashes) if lines else []})
+            yield pd.DataFrame({"id": of[:, 0], "doc": of[:, 1], "line": places, "key": keys_of(plain), "blocks": pd.Series(blocks_of(lines, hashes), dtype=object)})
 
 
 def keys_of(lines: list[bytes]) -> np.ndarray:
@@ -172,13 +177,21 @@ def _fetch(batches: Iterator[pd.DataFrame], marks: np.ndarray) -> Iterator[pd.Da
             keys = keys_of(lines)
             _, once = np.unique(keys, return_index=True)
             chosen = once[is_marked(keys[once], marks)]
-            prints = simhashes([words[i] for i in chosen], hashes)
-            yield pd.DataFrame({"node": keys[chosen], "print": prints, "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
+            found = [words[i] for i in chosen]
+            yield pd.DataFrame({"node": keys[chosen], "print": simhashes(found, hashes), "blocks": pd.Series(blocks_of(found, hashes), dtype=object), "line": pd.Series([lines[i].decode() for i in chosen], dtype=object)})
+
+
+def _shared_blocks(batches: Iterator[pd.DataFrame], marks: np.ndarray) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        if len(rows):
+            blocks = np.concatenate(rows["blocks"].to_numpy())
+            shared = is_marked(blocks, marks)
+            yield pd.DataFrame({"node": np.repeat(rows["key"].to_numpy(), rows["blocks"].map(len))[shared], "block": blocks[shared]})
 
 
 def _in_company(tiles: pd.DataFrame) -> pd.DataFrame:
     """The rows that are not alone in their tile."""
-    return tiles.loc[tiles["tile"].duplicated(keep=False), ["node", "blocks", "block", "tile"]]
+    return tiles.loc[tiles["tile"].duplicated(keep=False), ["node", "block", "tile"]]
 
 
 def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
