@@ -222,7 +222,7 @@ def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
     """1 - Levenshtein distance / length of the longer text; 1 for two empty texts.
 
     If the texts differ in so short a part, or in so few words, that the similarity is ``enough``
-    whatever these hold, the result is a lower bound instead.
+    whatever these hold, the result is a lower bound instead. If it can't become ``enough`` any more, the result is 0.
 
     Only the part between the common beginning and end is compared, column by
     column, with a whole column of the distance matrix in the bits of two integers.
@@ -247,11 +247,14 @@ def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
         where[x] = where.get(x, 0) | 1 << i
     full, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
     up, down = full, 0  # rows where the distance grows, and where it falls, from the row above
-    for y in b:
+    most = (1 - enough) * longest + 1e-6 if enough < 1 else longest
+    for rest, y in zip(range(len(b) - 1, -1, -1), b):
         same = where.get(y, 0)
         free = (((same & up) + up) ^ up) | same | down
         right, left = down | ~(free | up) & full, up & free
         distance += bool(right & last) - bool(left & last)
+        if distance - rest > most:
+            return 0.0
         right, left = right << 1 | 1, left << 1
         up, down = (left | ~(free | right)) & full, right & free & full
     return 1 - distance / longest
