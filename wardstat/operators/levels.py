@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,47 +127,57 @@ def steady_rates(monthly: DataFrame, start: str = "2024-11", end: str = "2025-10
     return totals.select(H, n, d, (d / n * 100).alias("mortality_rate"), (steady * 100).alias("steady_rate"), F.lit(general * 100).alias("general_rate"))
 
 
-def best_runs(patients: np.ndarray, deaths: np.ndarray, penalty: float, least: int) -> list[tuple[int, int]]:
-    """Cut months into runs of one death rate each, at the lowest sum of costs and ``penalty`` for each run."""
-    n_sum, d_sum = np.concatenate([[0], np.cumsum(patients)]).astype(float), np.concatenate([[0], np.cumsum(deaths)]).astype(float)
-    months = len(patients)
-    if months < 2 * least:
-        return [(0, months)]
-    lowest, begins = np.full(months + 1, np.inf), np.zeros(months + 1, dtype=int)
-    lowest[0] = 0
-    for end in range(least, months + 1):
-        starts = np.arange(end - least + 1)
-        n, d = n_sum[end] - n_sum[starts], d_sum[end] - d_sum[starts]
-        cost = -2 * sum(np.where(k > 0, k * np.log(np.maximum(k, 1) / n), 0) for k in (d, n - d))
-        sums = lowest[starts] + cost + penalty
-        begins[end] = int(sums.argmin())
-        lowest[end] = sums[begins[end]]
-    runs, end = [], months
-    while end:
-        runs.append((int(begins[end]), end))
-        end = int(begins[end])
-    return runs[::-1]
+def best_runs(patients: Column, deaths: Column, penalty: float, least: int) -> Column:
+    """Cut months into runs of one death rate each, at the lowest sum of costs and ``penalty`` for each run.
+
+    ``patients`` and ``deaths`` are running sums over the months, with a 0 before the first.
+    The result has the number of the month that each run begins with. The best cut up to a month
+    extends the best cut up to one of the months before; fewer than ``least`` months are one run.
+    """
+    none = F.array().cast("array<int>")
+
+    def part(count: Column, of: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / of)).otherwise(0.0)
+
+    def longer(cuts: Column, end: Column) -> Column:
+        def begun_at(start: Column) -> Column:
+            n, d = (F.get(sums, end) - F.get(sums, start) for sums in (patients, deaths))
+            cut = F.get(cuts, start)
+            return F.struct((cut["cost"] - 2 * (part(d, n) + part(n - d, n)) + penalty).alias("cost"), F.array_append(cut["begins"], start).alias("begins"))
+
+        best = F.array_min(F.transform(F.sequence(F.lit(0), F.greatest(end - least, F.lit(0))), begun_at))
+        return F.array_append(cuts, F.when(end >= least, best).otherwise(F.struct(F.lit(math.inf).alias("cost"), none.alias("begins"))))
+
+    months = F.size(patients) - 1
+    cuts = F.aggregate(F.sequence(F.lit(1), months), F.array(F.struct(F.lit(0.0).alias("cost"), none.alias("begins"))), longer)
+    return F.when(months < 2 * least, F.array(F.lit(0))).otherwise(F.get(cuts, months)["begins"])
 
 
 def rate_shifts(monthly: DataFrame, penalty: float = 10, min_months: int = 3) -> DataFrame:
     """Runs of months in which a hospital's mortality kept one level, found by dynamic programming over its series."""
-
-    def runs_of(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_m")
-        cut = best_runs(rows["total_patients"].to_numpy(), rows["deaths"].to_numpy(), penalty, min_months)
-        return pd.DataFrame({H: rows[H].iloc[0], "_m": rows["_m"], "run": np.repeat(np.arange(1, len(cut) + 1), [b - a for a, b in cut])})
-
-    rows = monthly.filter(SOUND).filter("total_patients > 0").select(H, month_index("year", "month").alias("_m"), "total_patients", "deaths", first_of_month("year", "month").alias("day"))
-    numbered = rows.groupBy(H).applyInPandas(runs_of, f"{H} string, _m int, run int")
-    runs = rows.join(numbered, [H, "_m"]).groupBy(H, "run").agg(
-        F.min("day").alias("first_month"),
-        F.max("day").alias("last_month"),
-        F.count(F.lit(1)).alias("n_months"),
-        F.sum("total_patients").alias("total_patients"),
-        F.sum("deaths").alias("deaths"),
+    so_far = Window.partitionBy(H).orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    rows = monthly.filter(SOUND).filter("total_patients > 0").withColumn("_m", month_index("year", "month"))
+    sums = F.struct("_m", first_of_month("year", "month").alias("day"), F.sum("total_patients").over(so_far).alias("n"), F.sum("deaths").over(so_far).alias("d"))
+    series = rows.select(H, sums.alias("month")).groupBy(H).agg(F.array_sort(F.collect_list("month")).alias("months"))  # a row for each stored month
+    zero = F.array(F.lit(0).cast("long"))
+    series = series.select(H, "months.day", F.concat(zero, "months.n").alias("n"), F.concat(zero, "months.d").alias("d"))
+    begins = series.withColumn("begins", best_runs(F.col("n"), F.col("d"), penalty, min_months))
+    # An outer explode, since for a plain one Spark first looks for cuts without runs, and finds all cuts twice.
+    runs = begins.select(H, "day", "n", "d", "begins", F.posexplode_outer("begins").alias("at", "start"))
+    end = F.coalesce(F.get("begins", F.col("at") + 1), F.size("day"))
+    total, died = (F.get(c, end) - F.get(c, F.col("start")) for c in ("n", "d"))
+    levels = runs.select(
+        H,
+        (F.col("at") + 1).alias("run"),
+        F.get("day", F.col("start")).alias("first_month"),
+        F.get("day", end - 1).alias("last_month"),
+        (end - F.col("start")).cast("long").alias("n_months"),
+        total.alias("total_patients"),
+        died.alias("deaths"),
+        (died / total * 100).alias("mortality_rate"),
     )
-    rate = F.col("deaths") / F.col("total_patients") * 100
-    return runs.withColumn("mortality_rate", rate).withColumn("change", rate - F.lag(rate).over(Window.partitionBy(H).orderBy("run")))
+    before = F.lag("mortality_rate").over(Window.partitionBy(H).orderBy("run"))
+    return levels.withColumn("change", F.col("mortality_rate") - before)
 
 
 def limit_versions(monthly: DataFrame) -> DataFrame:
