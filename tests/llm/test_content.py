@@ -3,6 +3,8 @@
 import math
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -164,6 +166,34 @@ def test_the_longest_rule_decides_and_mined_rules_judge_the_rest(spark):
     assert url_rules.judge(df.limit(0)).count() == 0
 
 
+def test_a_long_labelled_url_gives_few_rules(spark):
+    long = "/".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    urls = [f"http://a.net/{long}", "http://b.com/partaa/x", "http://b.com/y"]
+    got = {r["url"]: r for r in url_rules.judge(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
+    assert [got[u]["verdict"] for u in urls] == ["block", "block", "allow"] and got[urls[2]]["mined_rule"] is None
+
+
+def test_mined_rules_are_the_best_of_all_token_combinations(spark):
+    rng = random.Random(8)
+    pick = lambda: sorted({t for t in "abcdef" if rng.random() < 0.4} | ({"g", "h"} if rng.random() < 0.4 else set()))
+    labelled = [(f"l{i}", t, "block" if ("a" in t) ^ (rng.random() < 0.1) else "allow") for i, t in enumerate(pick() for _ in range(80))]
+    asked = [(f"u{i}", pick()) for i in range(40)] + [("only g", ["g"]), ("none", []), ("unknown", ["z"])]
+    frame = spark.createDataFrame(labelled, "url string, tokens array<string>, verdict string")
+    groups = url_rules.token_groups(frame, 0.05)
+    assert {r["item"] for r in groups.collect()} == {*"abcdef", "g|h"}
+    rules = url_rules.mine_rules(url_rules.with_items(frame, groups), 0.05, 0.8)
+    urls = url_rules.with_items(spark.createDataFrame(asked, "url string, tokens array<string>"), groups)
+    got = {r["url"]: r["mined"] for r in url_rules.match_rules(urls, rules).collect()}
+    for url, tokens in asked:
+        best = (0, 0)
+        for needed in (set(c) for k in range(1, len(tokens) + 1) for c in combinations(tokens, k)):
+            verdicts = Counter(v for _, t, v in labelled if needed <= set(t))
+            for n in verdicts.values():
+                if n >= 0.05 * len(labelled) and n >= 0.8 * verdicts.total():
+                    best = max(best, (n / verdicts.total(), n / len(labelled)))
+        assert best == (pytest.approx((got[url]["confidence"], got[url]["support"])) if url in got else (0, 0))
+
+
 # Personal data
 
 PATTERNS = [

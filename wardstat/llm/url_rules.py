@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.session import shared_dir
+
 #: Verdict, host and path of each curated rule.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 VERDICTS = ("allow", "block")
@@ -34,6 +36,26 @@ def url_tokens(url: str = "url") -> Column:
     return F.array_distinct(F.concat(kind(F.split("host", r"\."), "host"), kind(F.split("path", "/"), "path"), kind(F.coalesce(query, F.array()), "query")))
 
 
+def token_groups(labelled: DataFrame, support: float = 0.002) -> DataFrame:
+    """Tokens that stand in exactly the same rows of ``labelled`` (url, tokens) share one item: token, item.
+
+    Whatever holds for one of them holds for all, so rules need to tell only items
+    apart, not the many combinations of the tokens within one. Tokens of less than ``support`` of the
+    rows can't be in a rule and are left out, which leaves 1 / ``support`` times the tokens of an average URL at most.
+    """
+    row = F.xxhash64("url").cast("decimal(20,0)")
+    each = labelled.select(F.explode("tokens").alias("token"), row.alias("row")).groupBy("token").agg(F.count("row").alias("rows"), F.sum("row").alias("which"))
+    groups = each.filter(F.col("rows") >= support * labelled.count()).groupBy("rows", "which").agg(F.array_sort(F.collect_list("token")).alias("group"))
+    return groups.select(F.explode("group").alias("token"), F.array_join("group", "|").alias("item"))
+
+
+def with_items(urls: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace the tokens of each row of ``urls`` (url, tokens and others) by the items that they belong to."""
+    others = [c for c in urls.columns if c not in ("url", "tokens")]
+    items = urls.withColumn("token", F.explode_outer("tokens")).join(F.broadcast(groups), "token", "left")
+    return items.groupBy("url", *others).agg(F.collect_set("item").alias("tokens"))
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> DataFrame:
     """Rules (tokens, verdict, confidence, support) from ``labelled`` (tokens, verdict).
 
@@ -72,14 +94,19 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, support:
     The curated rule decides where one fits. The URLs that it decides are the
     labels from which association rules are mined, and these judge the others;
     a URL that no rule of either kind fits is allowed. Each different URL is judged once,
-    however many pages share it. Input columns of the same names are replaced.
+    however many pages share it. Tokens that always come together in the labels count as one (``a|b``), so
+    that long URLs of one template don't give a rule for each combination of their parts.
+    Input columns of the same names are replaced.
     """
     host, path = host_and_path()
     new = ["host", "path", "rule", "verdict", "mined_rule"]
     urls = pages.select("url").distinct().withColumns({"host": host, "path": path}).withColumn("curated", curated_rule(rules))
     tokens = urls.withColumn("tokens", url_tokens())
-    mined = mine_rules(tokens.filter("curated IS NOT NULL").select("tokens", "curated.verdict"), support, confidence)
-    matched = match_rules(tokens.filter("curated IS NULL AND url IS NOT NULL").select("url", "tokens"), mined)
+    labelled = tokens.filter("curated IS NOT NULL").select("url", "tokens", "curated.verdict")
+    shared_dir(pages.sparkSession)
+    groups = token_groups(labelled, support).checkpoint()
+    mined = mine_rules(with_items(labelled, groups), support, confidence)
+    matched = match_rules(with_items(tokens.filter("curated IS NULL AND url IS NOT NULL").select("url", "tokens"), groups), mined)
     judged = urls.join(matched, "url", "left").select(
         F.col("url").alias("_url"),
         "host",
