@@ -50,8 +50,12 @@ def _counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame, DataF
     """Occurrences of each term in each source (lang, source, term, count), the terms kept (lang, term), and all sources (lang, source)."""
     spark = docs.sparkSession
     text, lang, source = (F.coalesce(c, F.lit("")) for c in ("text", "lang", "source"))
-    words = F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), NO_LETTERS)
-    rows = docs.select(lang.alias("lang"), source.alias("source"), F.array_remove(words, "").alias("terms"))
+    # Changing the case takes as long as cutting, so it is done once for both passes.
+    plain = run_dir(spark, "lower-case")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    docs.select(lang.alias("lang"), source.alias("source"), lowered.alias("text")).write.parquet(plain)
+    texts = spark.read.schema("lang string, source string, text string").parquet(plain)
+    rows = texts.select("lang", "source", F.array_remove(F.split("text", NO_LETTERS), "").alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(rows)
     # Stored once, vectors are read again as the plain arrays that they consist of.
     folder = run_dir(spark, "term-vectors")
