@@ -23,6 +23,7 @@ LINES = "id long, doc long, line int, key long, blocks array<long>"
 BLOCKS = 8  # that stand for a line, on average
 SHORT = 9  # words; such lines have a block for each word left out
 COUNTED = 255  # words that a counter of one byte can take
+SIDE_BY_SIDE = 1 << 18  # rows of the distance matrices that are computed together
 
 
 def without_repeated_lines(docs: DataFrame, radius: int = 20, similarity: float = 0.8) -> DataFrame:
@@ -211,50 +212,84 @@ def _alike(tiles: pd.DataFrame, radius: int, similarity: float) -> pd.DataFrame:
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
             _, tried = np.unique(root[a], return_index=True)
-            good = [i for i in tried if meet(a[i], b[i]) and edit_similarity(lines[a[i]], lines[b[i]], similarity) >= similarity]
+            met = [i for i in tried if meet(a[i], b[i])]
+            good = np.array(met, dtype=int)[edit_similarities([(lines[a[i]], lines[b[i]]) for i in met], similarity) >= similarity]
             links += [(nodes[a[i]], nodes[b[i]]) for i in good]
             unite(root, a[good], b[good])
             a, b = np.delete(a, tried), np.delete(b, tried)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def edit_similarity(a: str, b: str, enough: float = 1.0) -> float:
-    """1 - Levenshtein distance / length of the longer text; 1 for two empty texts.
+def edit_similarities(pairs: list[tuple[str, str]], enough: float = 1.0) -> np.ndarray:
+    """For each pair 1 - Levenshtein distance / length of the longer text; 1 for two empty texts.
 
-    If the texts differ in so short a part, or in so few words, that the similarity is ``enough``
-    whatever these hold, the result is a lower bound instead. If it can't become ``enough`` any more, the result is 0.
-
-    Only the part between the common beginning and end is compared, column by
-    column, with a whole column of the distance matrix in the bits of two integers.
+    If two texts differ in so short a part, or in so few words, that the similarity is ``enough``
+    whatever these hold, the result is a lower bound instead. Only the part between the common beginning and end is compared.
+    """
+    found, longest, open_pairs = np.ones(len(pairs)), np.ones(len(pairs)), []
+    for n, (a, b) in enumerate(pairs):
+        if a == b:
+            continue
+        longest[n] = max(len(a), len(b))
+        start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        a, b = a[start:], b[start:]
+        end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+        a, b = a[: len(a) - end], b[: len(b) - end]
+        found[n] = 1 - max(len(a), len(b)) / longest[n]
+        x, y = a.split(" "), b.split(" ")
+        if len(x) == len(y):  # perhaps only some words were replaced
+            found[n] = max(found[n], 1 - sum(max(len(p), len(q)) for p, q in zip(x, y) if p != q) / longest[n])
+        if a and b and found[n] < enough:
+            open_pairs.append((n, a, b))
+    open_pairs.sort(key=lambda p: len(p[1]))
+    while open_pairs:
+        # Texts of about the same length go together, as many as keep the arrays small.
+        size = max(1, SIDE_BY_SIDE // (len(open_pairs[-1][1]) + 1))
+        part, open_pairs = open_pairs[-size:], open_pairs[:-size]
+        of = [n for n, _, _ in part]
+        found[of] = 1 - edit_distances([(a, b) for _, a, b in part]) / longest[of]
+    return found
+
+
+def edit_distances(pairs: list[tuple[str, str]]) -> np.ndarray:
+    """The Levenshtein distance of each pair of texts, neither of them empty.
+
+    The distance matrices of all pairs grow together, column by column. 64 rows
+    share a machine word; ``up`` has the rows where the distance grows from the row above, ``down`` those where it falls.
+    Each word is one column behind the word above it, whose last row it starts from.
+    All pairs end together: until a shorter one begins, nothing enters its words and they stay as they are.
     """
-    longest = max(len(a), len(b))
-    if a == b:
-        return 1.0
-    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[start:], b[start:]
-    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    at_least = 1 - max(len(a), len(b)) / longest
-    if not a or not b or at_least >= enough:
-        return at_least
-    x, y = a.split(" "), b.split(" ")
-    if len(x) == len(y):  # perhaps only some words were replaced
-        at_least = 1 - sum(max(len(p), len(q)) for p, q in zip(x, y) if p != q) / longest
-        if at_least >= enough:
-            return at_least
-    where: dict[str, int] = {}
-    for i, x in enumerate(a):
-        where[x] = where.get(x, 0) | 1 << i
-    full, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
-    up, down = full, 0  # rows where the distance grows, and where it falls, from the row above
-    most = (1 - enough) * longest + 1e-6 if enough < 1 else longest
-    for rest, y in zip(range(len(b) - 1, -1, -1), b):
-        same = where.get(y, 0)
-        free = (((same & up) + up) ^ up) | same | down
-        right, left = down | ~(free | up) & full, up & free
-        distance += bool(right & last) - bool(left & last)
-        if distance - rest > most:
-            return 0.0
-        right, left = right << 1 | 1, left << 1
-        up, down = (left | ~(free | right)) & full, right & free & full
-    return 1 - distance / longest
+    depth, steps = max(len(a) for a, _ in pairs) // 64 + 1, max(len(b) for _, b in pairs)
+    tables = [np.zeros((1, depth * 8), dtype=np.uint8)]
+    letters, known = np.zeros((steps + 2 * depth, len(pairs)), dtype=np.int64), 1
+    begin = steps - np.array([len(b) for _, b in pairs])
+    for n, texts in enumerate(pairs):
+        a, b = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4") for text in texts)
+        alphabet = np.unique(a)
+        table = np.zeros((len(alphabet), depth * 8), dtype=np.uint8)
+        table[:, : (len(a) + 7) // 8] = np.packbits(alphabet[:, None] == a, axis=1, bitorder="little")
+        place = np.minimum(np.searchsorted(alphabet, b), len(alphabet) - 1)
+        letters[depth + begin[n] : depth + steps, n] = np.where(alphabet[place] == b, known + place, 0) * depth
+        tables.append(table)
+        known += len(alphabet)
+    where, word = np.concatenate(tables).view("<u8").reshape(-1), np.arange(depth)[:, None]
+    up, down = np.full((depth, len(pairs)), 2**64 - 1, dtype=np.uint64), np.zeros((depth, len(pairs)), dtype=np.uint64)
+    grows, falls = np.zeros_like(up), np.zeros_like(up)  # from the column before, in the row above each word
+    one, last = np.uint64(1), np.uint64(63)
+    ends = np.zeros((2, depth, len(pairs)), dtype=np.uint64)
+    for t in range(steps + depth - 1):
+        grows[0] = t >= begin
+        same = where[letters[t + 1 : t + depth + 1][::-1] + word]
+        either = same | down
+        same |= falls
+        free = (((same & up) + up) ^ up) | same
+        right, left = down | ~(free | up), up & free
+        right_in, left_in = right << one | grows, left << one | falls
+        grows[1:], falls[1:] = right[:-1] >> last, left[:-1] >> last
+        up, down = left_in | ~(either | right_in), right_in & either
+        if t >= steps - 1:
+            ends[:, t - steps + 1] = up[t - steps + 1], down[t - steps + 1]
+    rows = np.arange(depth * 64) < np.array([[len(a)] for a, _ in pairs])
+    inside = np.packbits(rows, axis=1, bitorder="little").view("<u8").T
+    more, fewer = np.bitwise_count(ends & inside).sum(axis=1, dtype=np.int64)
+    return steps - begin + more - fewer
