@@ -57,6 +57,12 @@ def test_models_share_one_pass_over_the_monthly_table(spark, sf001):
     assert tree.count("Exchange") - tree.count("BroadcastExchange") <= 2
 
 
+def test_patients_are_not_copied_for_each_level(spark, sf001):
+    nodes = plan_text(R.mortality_totals(spark, sf001)).split("\n\n")
+    copying = [node for node in nodes if ") Expand" in node.splitlines()[0] and node.startswith("(")]
+    assert copying and not any("patient_id" in node for node in copying)
+
+
 def test_only_small_tables_are_broadcast(spark):
     from wardstat.functions.ordering import bounded_broadcast
 
