@@ -6,6 +6,9 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from wardstat.llm import conversations, digests, divergence
 
 # Exact copies
@@ -77,6 +80,19 @@ def test_word_use_equals_plain_counts(spark):
     assert divergence.source_divergence(df.limit(0)).count() == 0
 
 
+def test_shares_of_very_large_counts_are_exact(spark):
+    counts = [0, 7, 8_999_999_999, 9_000_000_000, 10**17]
+    rows = spark.createDataFrame([(c, 2 * 10**17 + 3, 11) for c in counts], "count long, total long, n_kept long")
+    got = rows.select("count", divergence._share(F.col("count"))).collect()
+    assert dict(got) == {c: 1 + 10**9 * (c + 5) // (2 * 10**17 + 3 + 55) for c in counts}
+
+
+def test_terms_are_summed_over_documents_before_they_leave_a_task():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 40 + ["de"], "source": ["web"] * 41, "text": ["a b a rare"] * 40 + ["b"]})
+    found = [row for part in divergence._occurrences(iter([batch, batch]), pa.array(["b", "a"])) for row in part.to_pylist()]
+    assert sorted(tuple(row.values()) for row in found) == [("de", "web", 0, 2, 2), ("en", "web", 0, 80, 80), ("en", "web", 1, 160, 80)]
+
+
 # Conversations
 
 
